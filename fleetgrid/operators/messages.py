@@ -45,30 +45,60 @@ def _enum(v: Column, names) -> Column:
     return wire.is_string(v) & wire.string_value(v).isin(*names)
 
 
-def _base(msgs: DataFrame) -> DataFrame:
-    """Parse once; later projections reference the parsed columns."""
+# Canonical compact layouts of the three small message kinds, as producers
+# write them.  A message matching one of these anchored patterns is valid by
+# construction (exact keys in order, non-empty strings without escapes or
+# control characters, a known enum name), so it is typed with regexp_extract
+# and never parsed; every other message takes the full JSON checks.
+_TEXT = r'[^"\\\x00-\x1f]'
+REQUEST_FAST_RE = (r'^\{"id":"(' + _TEXT + r'+)","batteryId":"(' + _TEXT + r'+)",'
+                   r'"requestType":"(CHARGE|DISCHARGE)"\}\z')
+RESPONSE_FAST_RE = (r'^\{"id":"(' + _TEXT + r'+)","batteryId":"(' + _TEXT + r'+)",'
+                    r'"responseType":"(GRANTED|DENIED)","originalRequestType":"(CHARGE|DISCHARGE)"\}\z')
+ACTION_FAST_RE = (r'^\{"id":"(' + _TEXT + r'*)","batteryId":"(' + _TEXT + r'+)",'
+                  r'"actionType":"(CHARGE|DISCHARGE)"\}\z')
+
+
+def _base(msgs: DataFrame, fast_re: str | None = None) -> DataFrame:
+    """Flag canonical messages, then parse only the others, once.
+
+    Later projections reference the parsed columns instead of repeating the
+    parse; the canonical check keeps the common case off the JSON parser.
+    """
     cols = [c for c in MESSAGE_COLUMNS if c in msgs.columns]
     extra = [c for c in msgs.columns if c not in MESSAGE_COLUMNS]
-    parsed = msgs.select(*cols, *extra, wire.parse(F.col("value")).alias("_v"))
+    fast = F.coalesce(F.col("value").rlike(fast_re), F.lit(False)) if fast_re else F.lit(False)
+    parsed = msgs.select(*cols, *extra, fast.alias("_fast"))
+    parsed = parsed.withColumn("_v", F.when(~F.col("_fast"), wire.parse(F.col("value"))))
     return parsed.withColumn("_obj", wire.as_object(F.col("_v")))
 
 
 def _with_heartbeat(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "is_heartbeat", F.coalesce(wire.truthy(_field(F.col("_obj"), "heartbeat")), F.lit(False)))
+    hb = F.coalesce(wire.truthy(_field(F.col("_obj"), "heartbeat")), F.lit(False))
+    return df.withColumn("is_heartbeat", F.when(F.col("_fast"), F.lit(False)).otherwise(hb))
 
 
-def _finish(df: DataFrame, checks, typed: dict[str, Column]) -> DataFrame:
+def _finish(df: DataFrame, checks, typed: dict[str, Column],
+            fast_typed: dict[str, Column] | None = None) -> DataFrame:
     reason = wire.reason(*checks)
-    out = df.withColumn("reason", F.when(~F.col("is_heartbeat"), reason))
+    fast = F.col("_fast")
+    out = df.withColumn("reason", F.when(fast, F.lit(None).cast("string"))
+                        .otherwise(F.when(~F.col("is_heartbeat"), reason)))
     for name, col in typed.items():
-        out = out.withColumn(name, F.when(F.col("reason").isNull() & ~F.col("is_heartbeat"), col))
-    return out.drop("_v", "_obj", "_arr", "_elems")
+        slow = F.when(F.col("reason").isNull() & ~F.col("is_heartbeat"), col)
+        if fast_typed:
+            slow = F.when(fast, fast_typed[name]).otherwise(slow)
+        out = out.withColumn(name, slow)
+    return out.drop("_v", "_obj", "_arr", "_elems", "_fast")
+
+
+def _groups(pattern: str, names: list[str]) -> dict[str, Column]:
+    return {n: F.regexp_extract(F.col("value"), pattern, i + 1) for i, n in enumerate(names)}
 
 
 def classify_requests(msgs: DataFrame) -> DataFrame:
     """Battery requests: keys exactly id, batteryId, requestType."""
-    df = _with_heartbeat(_base(msgs))
+    df = _with_heartbeat(_base(msgs, REQUEST_FAST_RE))
     o = F.col("_obj")
     keys = ["id", "batteryId", "requestType"]
     checks = [
@@ -84,12 +114,12 @@ def classify_requests(msgs: DataFrame) -> DataFrame:
         "battery_id": wire.string_value(_field(o, "batteryId")),
         "request_type": wire.string_value(_field(o, "requestType")),
     }
-    return _finish(df, checks, typed)
+    return _finish(df, checks, typed, _groups(REQUEST_FAST_RE, list(typed)))
 
 
 def classify_responses(msgs: DataFrame) -> DataFrame:
     """Coordinator responses; originalRequestType may be absent or null."""
-    df = _with_heartbeat(_base(msgs))
+    df = _with_heartbeat(_base(msgs, RESPONSE_FAST_RE))
     o = F.col("_obj")
     allowed = ["id", "batteryId", "responseType", "originalRequestType"]
     required = ["id", "batteryId", "responseType"]
@@ -109,12 +139,12 @@ def classify_responses(msgs: DataFrame) -> DataFrame:
         "response_type": wire.string_value(_field(o, "responseType")),
         "original_request_type": wire.string_value(orig),
     }
-    return _finish(df, checks, typed)
+    return _finish(df, checks, typed, _groups(RESPONSE_FAST_RE, list(typed)))
 
 
 def classify_actions(msgs: DataFrame) -> DataFrame:
     """Battery action reports; ``id`` repeats the battery id and may be any string."""
-    df = _with_heartbeat(_base(msgs))
+    df = _with_heartbeat(_base(msgs, ACTION_FAST_RE))
     o = F.col("_obj")
     keys = ["id", "batteryId", "actionType"]
     checks = [
@@ -130,7 +160,7 @@ def classify_actions(msgs: DataFrame) -> DataFrame:
         "battery_id": wire.string_value(_field(o, "batteryId")),
         "action_type": wire.string_value(_field(o, "actionType")),
     }
-    return _finish(df, checks, typed)
+    return _finish(df, checks, typed, _groups(ACTION_FAST_RE, list(typed)))
 
 
 def _reading_ok(m: Column) -> Column:
