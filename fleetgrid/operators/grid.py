@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from fleetgrid.config import JOULES_PER_GWS, NOMINAL_HZ
 from fleetgrid.operators.asof import asof_join
-from fleetgrid.operators.scans import running_sum
 
-# Ticks arrive every few seconds per run; bucket ordered scans by this width.
-TICK_BUCKET_SECONDS = 3600
+# Tick-level series hold one row per grid instant (8,640 a day per run at a
+# 10 s cadence) whatever the fleet size, so ordered windows over a run's ticks
+# stay small; the fleet-sized tables are reduced to ticks before any such window.
 
 READING_STRUCT = ("struct<location:string,frequency:double,voltage:double,current:double,"
                   "consumption:double,production:double>")
@@ -44,15 +44,15 @@ def tick_batches(scanned: DataFrame) -> DataFrame:
     """Group usable readings into ticks and number them per run in time order.
 
     Readings of a tick are sorted by location, then position.  The tick number
-    is a running count over the run's ticks, computed in time buckets.
+    is the tick's rank in its run.
     """
     u = scanned.where("usable")
     reading = F.struct("location", "position", "frequency", "voltage", "current", "consumption",
                        "production", "file_name")
     ticks = u.groupBy("run_id", F.col("reading_time").alias("tick_time")).agg(
         F.array_sort(F.collect_list(reading)).alias("_r"))
-    ticks = ticks.withColumn("_one", F.lit(1))
-    numbered = running_sum(ticks, ["run_id"], "tick_time", [], "_one", "batch_id", TICK_BUCKET_SECONDS)
+    numbered = ticks.withColumn("batch_id", F.row_number().over(
+        Window.partitionBy("run_id").orderBy("tick_time")))
     return numbered.select(
         "run_id", F.col("batch_id").cast("long").alias("batch_id"), "tick_time",
         F.size("_r").cast("int").alias("n_readings"),
@@ -116,13 +116,13 @@ def crossing(prev: Column, cur: Column, f0: Column) -> Column:
 def nominal_crossings(readings: DataFrame, ticks: DataFrame, f0: DataFrame) -> DataFrame:
     """Flag ticks where some location's frequency crosses or reaches nominal since the previous tick.
 
-    Ticks are numbered consecutively, so the previous tick is an equi-join on
-    (run, batch_id - 1, location): no ordered window over the run is needed.
+    Each location's previous reading comes from ``lag`` over that location's
+    ticks; it pairs only when it belongs to the run's previous tick.
     """
-    cur = readings.select("run_id", "batch_id", "location", F.col("frequency").alias("cur"))
-    prev = readings.select("run_id", (F.col("batch_id") + 1).alias("batch_id"), "location",
-                           F.col("frequency").alias("prev"))
-    pairs = cur.join(prev, ["run_id", "batch_id", "location"]).join(f0, "run_id", "left")
+    w = Window.partitionBy("run_id", "location").orderBy("batch_id")
+    r = readings.select("run_id", "batch_id", "location", F.col("frequency").alias("cur"),
+                        F.lag("frequency").over(w).alias("prev"), F.lag("batch_id").over(w).alias("_pb"))
+    pairs = r.where(F.col("_pb") == F.col("batch_id") - 1).join(f0, "run_id", "left")
     f = F.coalesce(F.col("f0"), F.lit(NOMINAL_HZ))
     flags = pairs.groupBy("run_id", "batch_id").agg(F.bool_or(crossing(F.col("prev"), F.col("cur"), f))
                                                    .alias("_c"))
@@ -133,14 +133,16 @@ def nominal_crossings(readings: DataFrame, ticks: DataFrame, f0: DataFrame) -> D
 def open_loop_energy(ticks: DataFrame) -> DataFrame:
     """Carried energy if resets followed the recorded frequency.
 
-    Needs run_id, batch_id, tick_time, net_packets, packet_gws, crossed.  A new
-    segment starts on the tick after each crossed tick.
+    Needs run_id, batch_id, net_packets, packet_gws, crossed.  A new segment
+    starts on the tick after each crossed tick; sums are in whole packets.
     """
-    t = ticks.withColumn("_c", F.col("crossed").cast("int"))
-    t = running_sum(t, ["run_id"], "tick_time", [], "_c", "_cum_c", TICK_BUCKET_SECONDS)
-    t = t.withColumn("_seg", F.col("_cum_c") - F.col("_c"))
-    t = running_sum(t, ["run_id", "_seg"], "tick_time", [], "net_packets", "_cum_n", TICK_BUCKET_SECONDS)
-    return t.withColumn("energy_gws", F.col("_cum_n") * F.col("packet_gws")).drop("_c", "_cum_c", "_seg", "_cum_n")
+    w = Window.partitionBy("run_id").orderBy("batch_id")
+    t = ticks.withColumn("_seg", F.coalesce(F.sum(F.col("crossed").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    seg_w = Window.partitionBy("run_id", "_seg").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    t = t.withColumn("_cum_n", F.sum("net_packets").over(seg_w))
+    return t.withColumn("energy_gws", F.col("_cum_n") * F.col("packet_gws")).drop("_seg", "_cum_n")
 
 
 LEDGER_SCHEMA = ("run_id long, batch_id long, tick_time timestamp, file_name string, position long, "
