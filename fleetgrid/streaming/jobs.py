@@ -350,3 +350,62 @@ def stream_processing_time_summary(spark: SparkSession, data_dir: str, out_dir:
     return updates.groupBy("window_start", "window_end").agg(
         *[F.max_by(c, F.col("total")).alias(c) for c in
           ("approved_charge", "denied_charge", "approved_discharge", "denied_discharge", "total")])
+
+
+# -- battery side -------------------------------------------------------------
+
+BATTERY_ACTION_SCHEMA = ("request_id string, battery_id string, run_id bigint, action_ts timestamp, "
+                         "action_type string, soc_after double")
+
+
+def battery_state_step(fleet_rows: DataFrame, runs: DataFrame):
+    """Judge own-fleet responses once no earlier request or copy can arrive,
+    act on current grants one packet later, and carry each battery's
+    cumulative kWh in state so its state of charge continues across batches.
+
+    All requests are kept (staleness and the request lookup need them);
+    responses wait until both watermarks pass their time.
+    """
+    own = fleet_rows.select("battery_id").distinct()
+
+    def step(b: Batch) -> DataFrame:
+        r = b.runner
+        rcols = [c.split(" ")[0] for c in REQUEST_STATE.split(", ")]
+        scols = [c.split(" ")[0] for c in RESPONSE_STATE.split(", ")]
+        new_req = messages.decode_requests(b.topic("requests")).select(*rcols)
+        reqs = _first_per_id(r.read_all("requests", REQUEST_STATE, b.batch_id).unionByName(new_req), rcols)
+        new_resp = fleet.fleet_responses(messages.decode_responses(b.topic("responses")), own).select(*scols)
+        judged_ids = r.read_all("judged", "request_id string", b.batch_id)
+        pending = _first_per_id(r.read_state("pending", RESPONSE_STATE, b.batch_id).unionByName(new_resp), scols) \
+            .join(judged_ids, "request_id", "left_anti")
+        req_wm, resp_wm = b.watermarks["requests"], b.watermarks["responses"]
+        threshold = F.when(req_wm.isNotNull() & resp_wm.isNotNull(), F.least(req_wm, resp_wm))
+        ready = pending if b.closing else pending.where(F.col("ts") < threshold)
+        cur = fleet.current_responses(ready, reqs)
+        acts = fleet.granted_actions(cur, runs).withColumn("battery_kwh", fleet.battery_kwh(
+            F.col("action_type"), F.col("packet_power_w"), F.col("packet_time_s")))
+        carried = r.read_state("soc", "battery_id string, cum_kwh double", b.batch_id)
+        soc = fleet.state_of_charge(acts, fleet_rows, "action_ts", ["request_id"])
+        soc = soc.join(carried, "battery_id", "left").withColumn(
+            "soc_after", F.col("soc_after") + F.coalesce(F.col("cum_kwh"), F.lit(0.0)) / F.col("capacity_kwh"))
+        out = soc.select("request_id", "battery_id", "run_id", "action_ts", "action_type", "soc_after")
+        totals = acts.groupBy("battery_id").agg(F.sum("battery_kwh").alias("_add"))
+        new_carried = carried.join(totals, "battery_id", "full_outer").select(
+            "battery_id", (F.coalesce("cum_kwh", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0))).alias("cum_kwh"))
+        r.append_state("requests", new_req, b.batch_id)
+        r.append_state("judged", ready.select("request_id"), b.batch_id)
+        r.write_state("pending", pending.join(ready.select("request_id"), "request_id", "left_anti"), b.batch_id)
+        r.write_state("soc", new_carried, b.batch_id)
+        r.append_table("wire_actions", messages.encode_actions(acts), b.batch_id)
+        return out
+    return step
+
+
+def stream_battery_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Continuous battery side: own-fleet responses -> current grants -> actions -> SoC."""
+    fleet_rows = tables.read_fleet(spark, data_dir)
+    runs = tables.run_settings(tables.read_runs(spark, data_dir))
+    run = _runner(spark, "battery-state", {"requests": "request_msgs", "responses": "response_msgs"},
+                  battery_state_step(fleet_rows, runs), out_dir, "10 minutes", BATTERY_ACTION_SCHEMA)
+    return run.run(data_dir, files_per_batch).output()

@@ -80,7 +80,8 @@ class Runner:
 
     spark: SparkSession
     name: str
-    topics: dict[str, str]                     # topic name -> table name
+    topics: dict[str, object]                  # topic name -> table name, or a callable
+                                               # (folder, files_per_batch) -> stream of the five columns
     handle: Callable[[Batch], DataFrame | None]
     out_dir: str | None = None
     lateness: str | None = "10 minutes"     # None: never drop
@@ -164,7 +165,8 @@ class Runner:
 
     # -- driving the stream ------------------------------------------------
     def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        frames = [topic_stream(self.spark, folder, table, files_per_batch).withColumn("topic", F.lit(t))
+        frames = [(table(folder, files_per_batch) if callable(table)
+                   else topic_stream(self.spark, folder, table, files_per_batch)).withColumn("topic", F.lit(t))
                   for t, table in self.topics.items()]
         return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -109,3 +109,19 @@ def test_dropped_messages_are_late(spark):
                                   jobs.response_summary_step, tables, jobs.RESPONSE_COUNTS_SCHEMA)
     dropped = runner.dropped().toPandas()
     assert set(dropped["topic"]) <= {"responses"}
+
+
+def test_battery_state_stream_equals_batch(spark):
+    from fleetgrid.plans import fleet as fleet_jobs
+    from fleetgrid.sources import tables
+    src = data_dir("sf0.001")
+    fl = tables.read_fleet(spark, src)
+    runs = common.runs(spark, src)
+    tables_used = ["request_msgs", "response_msgs"]
+    src, runner = _run_in_two_parts(spark, "battery-state", {"requests": "request_msgs", "responses": "response_msgs"},
+                                    jobs.battery_state_step(fl, runs), tables_used, jobs.BATTERY_ACTION_SCHEMA)
+    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
+    _undropped(spark, src, kept, runner, tables_used)
+    spark.read.parquet(f"{src}/battery_fleet.parquet").write.mode("overwrite").parquet(f"{kept}/battery_fleet.parquet")
+    expected = fleet_jobs.battery_fleet_job(spark, kept).toPandas()
+    assert_same_rows(runner.output().toPandas(), expected, ["request_id"])
