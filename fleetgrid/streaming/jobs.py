@@ -342,8 +342,7 @@ def stream_processing_time_summary(spark: SparkSession, data_dir: str, out_dir:
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "approved_charge", "denied_charge", "approved_discharge", "denied_discharge", "total"))
     q = (counts.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(lambda df, bid: df.withColumn("batch", F.lit(bid).cast("bigint")).write.mode("overwrite")
-                       .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(run.path("output")))
+         .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(run.path("output", f"batch={bid}")))
          .trigger(availableNow=True).start())
     q.awaitTermination()
     updates = run.output()
@@ -409,3 +408,86 @@ def stream_battery_state(spark: SparkSession, data_dir: str, out_dir: str | None
     run = _runner(spark, "battery-state", {"requests": "request_msgs", "responses": "response_msgs"},
                   battery_state_step(fleet_rows, runs), out_dir, "10 minutes", BATTERY_ACTION_SCHEMA)
     return run.run(data_dir, files_per_batch).output()
+
+
+# -- grid operator ------------------------------------------------------------
+
+PMU_SCHEMA = ("run_id bigint, file_name string, position bigint, timestamp string, location string, "
+              "voltage double, current double, frequency double, consumption double, production double")
+PMU_FIELDS = [c.split(" ")[0] for c in PMU_SCHEMA.split(", ")]
+LEDGER_OUT_SCHEMA = ("file_name string, position bigint, run_id bigint, tick_time timestamp, location string, "
+                     "frequency double, adjusted_hz double, energy_gws double, crossed boolean")
+# The previous adjusted readings travel in state as JSON text of a location -> Hz map.
+LEDGER_STATE = "run_id bigint, carried_packets bigint, prev_json string, last_batch bigint"
+
+
+def pmu_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Recorded readings as a stream, in the five message columns: the reading
+    time is the event time and the reading itself travels as JSON."""
+    from fleetgrid.functions.wire import iso_instant
+    reader = spark.readStream.schema(PMU_SCHEMA).option("pathGlobFilter", "pmu_history*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    pmu = reader.parquet(folder)
+    return pmu.select(F.col("position").alias("msg_seq"), F.lit(0).alias("topic_partition"), "run_id",
+                      iso_instant(F.col("timestamp")).alias("ts"),
+                      F.to_json(F.struct(*PMU_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
+    """Emit a tick once the watermarks of readings and actions pass its time,
+    with every action it applies; carried energy and the previous adjusted
+    readings per run continue in state."""
+    from fleetgrid.operators import grid
+
+    hours = grid.inertia_hours(inertia)
+    gws = grid.packet_gws(runs)
+
+    def step(b: Batch) -> DataFrame:
+        r = b.runner
+        new_pmu = b.topic("readings").select(F.from_json("value", PMU_SCHEMA).alias("p")).select("p.*")
+        readings = r.read_state("readings", PMU_SCHEMA, b.batch_id).unionByName(new_pmu)
+        acols = [c.split(" ")[0] for c in ACTION_STATE.split(", ")]
+        new_act = messages.decode_actions(b.topic("actions")).select(*acols)
+        acts = r.read_state("actions", ACTION_STATE, b.batch_id).unionByName(new_act)
+        p_wm, a_wm = b.watermarks["readings"], b.watermarks["actions"]
+        threshold = F.when(p_wm.isNotNull() & a_wm.isNotNull(), F.least(p_wm, a_wm))
+        scanned = grid.scan_pmu(readings)
+        ready_rows = scanned if b.closing else scanned.where(F.col("reading_time") < threshold)
+        state = r.read_state("ledger", LEDGER_STATE, b.batch_id).withColumn(
+            "prev_adjusted", F.from_json("prev_json", "map<string,double>")).drop("prev_json")
+        ticks = grid.tick_batches(ready_rows)
+        ticks = ticks.join(state.select("run_id", "last_batch"), "run_id", "left").withColumn(
+            "batch_id", F.col("batch_id") + F.coalesce("last_batch", F.lit(0))).drop("last_batch")
+        assigned = grid.actions_by_tick(acts.select("msg_seq", "run_id", "ts", "action_type"), ticks)
+        net = grid.net_packets(assigned, ticks).join(gws, "run_id", "left")
+        with_h = grid.inertia_asof(net.drop("readings", "_raw"), hours)
+        rows = grid.tick_readings(ticks).join(
+            with_h.select("run_id", "batch_id", "net_packets", "inertia_gws", "packet_gws", "f0"),
+            ["run_id", "batch_id"]).withColumn("f0", F.coalesce("f0", F.lit(NOMINAL_HZ)))
+        led = grid.grid_ledger(rows, state.select("run_id", "carried_packets", "prev_adjusted")).cache()
+        out = led.select("file_name", "position", "run_id", "tick_time", "location", "frequency",
+                         "adjusted_hz", "energy_gws", "crossed")
+        last = grid.ledger_state(led).join(led.groupBy("run_id").agg(F.max("batch_id").alias("last_batch")),
+                                           "run_id")
+        new_state = state.join(last.select("run_id"), "run_id", "left_anti").unionByName(last).withColumn(
+            "prev_json", F.to_json("prev_adjusted")).drop("prev_adjusted")
+        used = assigned.where(F.col("batch_id").isNotNull()).select("msg_seq")
+        r.write_state("actions", acts.join(used, "msg_seq", "left_anti"), b.batch_id)
+        emitted = ready_rows.select("file_name", "position")
+        r.write_state("readings", readings.join(emitted, ["file_name", "position"], "left_anti")
+                      .where(F.col("timestamp").isNotNull()), b.batch_id)
+        r.write_state("ledger", new_state, b.batch_id)
+        return out
+    return step
+
+
+def stream_grid_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Continuous grid operator over streamed readings and actions."""
+    inertia = tables.read_inertia(spark, data_dir)
+    runs = tables.read_runs(spark, data_dir)
+    topics = {"readings": lambda folder, n: pmu_stream(spark, folder, n), "actions": "action_msgs"}
+    run = _runner(spark, "grid-ledger", topics, grid_ledger_step(inertia, runs), out_dir, "10 minutes",
+                  LEDGER_OUT_SCHEMA)
+    return run.run(data_dir, files_per_batch).output()

@@ -12,8 +12,8 @@ every micro-batch in ``foreachBatch``:
    micro-batch reads the newest snapshot of an earlier batch, so re-running
    a batch after a failure rewrites the same snapshot.
 3. **Output.**  Rows that became final are appended to ``<out>/output``,
-   partitioned by batch id with dynamic partition overwrite, so a retried
-   batch replaces its own rows and never duplicates them.
+   one ``batch=<id>`` folder per batch written in overwrite mode, so a
+   retried batch replaces its own rows and never duplicates them.
 
 Offsets live in the Structured Streaming checkpoint under ``<out>/checkpoint``;
 with the idempotent writes above, a restart from it loses or repeats nothing.
@@ -109,8 +109,14 @@ class Runner:
         return earlier.join(newest, earlier["batch"] == newest["_b"], "left_semi").drop("batch")
 
     def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path("state", name)))
+        """Write this batch's snapshot into its own ``batch=<id>`` folder.
+
+        Writing the folder directly (rather than a dynamic partition
+        overwrite of the whole dataset) keeps the write away from the files
+        the same job may still be reading, and rewriting it on a retry is
+        idempotent.
+        """
+        df.write.mode("overwrite").parquet(self.path("state", name, f"batch={batch_id}"))
 
     def append_state(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Add this batch's rows to an append-only state (e.g. ids already seen)."""
@@ -132,8 +138,7 @@ class Runner:
         return self.spark.read.parquet(self.path(table)).drop("batch")
 
     def _append(self, table: str, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path(table)))
+        df.write.mode("overwrite").parquet(self.path(table, f"batch={batch_id}"))
 
     # -- one micro-batch ---------------------------------------------------
     def process(self, raw: DataFrame, batch_id: int, closing: bool = False) -> None:

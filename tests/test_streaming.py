@@ -21,7 +21,8 @@ TOPIC_TABLES = {"frequency": "freq_msgs", "requests": "request_msgs", "responses
 
 def _split(src: str, dst: str, table: str, parts: int, start: int, stop: int) -> None:
     """Write chunks start..stop-1 of a topic table, in offset order, as separate files."""
-    pdf = pd.read_parquet(f"{src}/{table}.parquet").sort_values("msg_seq")
+    pdf = pd.read_parquet(f"{src}/{table}.parquet")
+    pdf = pdf.sort_values("msg_seq" if "msg_seq" in pdf.columns else ["timestamp", "position"])
     chunks = np.array_split(pdf, parts)
     for i in range(start, stop):
         path = f"{dst}/{table}-{i}.parquet"
@@ -125,3 +126,22 @@ def test_battery_state_stream_equals_batch(spark):
     spark.read.parquet(f"{src}/battery_fleet.parquet").write.mode("overwrite").parquet(f"{kept}/battery_fleet.parquet")
     expected = fleet_jobs.battery_fleet_job(spark, kept).toPandas()
     assert_same_rows(runner.output().toPandas(), expected, ["request_id"])
+
+
+def test_grid_ledger_stream_equals_batch(spark):
+    from fleetgrid.plans import grid as grid_jobs
+    from fleetgrid.sources import tables
+    src = data_dir("sf0.001")
+    step = jobs.grid_ledger_step(tables.read_inertia(spark, src), tables.read_runs(spark, src))
+    topics = {"readings": lambda folder, n: jobs.pmu_stream(spark, folder, n), "actions": "action_msgs"}
+    tables_used = ["pmu_history", "action_msgs"]
+    src, runner = _run_in_two_parts(spark, "grid-ledger", topics, step, tables_used, jobs.LEDGER_OUT_SCHEMA)
+    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
+    _undropped(spark, src, kept, runner, ["action_msgs"])
+    dropped_pmu = runner.dropped().where(F.col("topic") == "readings")
+    pmu = spark.read.parquet(f"{src}/pmu_history.parquet")
+    pmu.join(dropped_pmu.select(F.col("msg_seq").alias("position"), "run_id"), ["run_id", "position"],
+             "left_anti").write.mode("overwrite").parquet(f"{kept}/pmu_history.parquet")
+    spark.read.parquet(f"{src}/inertia_hours.parquet").write.mode("overwrite").parquet(f"{kept}/inertia_hours.parquet")
+    expected = grid_jobs.grid_operator_job(spark, kept).toPandas()
+    assert_same_rows(runner.output().toPandas(), expected, ["file_name", "position"])
