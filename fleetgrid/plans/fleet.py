@@ -325,3 +325,123 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return lat.groupBy("run_id", bucket.cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("n")).select(
         "run_id", "bucket", F.when(F.col("bucket") == 0, F.lit(0).cast("long")).otherwise(
             _pow2(F.col("bucket"))).alias("lower_ms"), "n")
+
+
+# Reference SQL (DuckDB) for the battery-side jobs, over the raw tables.
+_DECODED = f"WITH {common.DECODED_REQUESTS_SQL}, {common.DECODED_RESPONSES_SQL}"
+
+LATENCY_ROWS_SQL = _DECODED + """,
+lat AS (
+  SELECT q.request_id, q.battery_id, q.run_id, s.ts,
+         CAST(trunc((epoch_us(s.ts) - epoch_us(q.ts)) / 1000.0) AS BIGINT) AS latency_ms
+  FROM requests q JOIN responses s ON s.request_id = q.request_id
+)"""
+
+REQUEST_LATENCY_SQL = LATENCY_ROWS_SQL + "\nSELECT * FROM lat"
+
+UNANSWERED_REQUESTS_SQL = _DECODED + """
+SELECT request_id, battery_id, run_id, ts, request_type FROM requests
+WHERE request_id NOT IN (SELECT request_id FROM responses)"""
+
+LATENCY_STATS_SQL = LATENCY_ROWS_SQL + """
+SELECT run_id, count(*)::BIGINT AS n, min(latency_ms) AS min_latency_ms, max(latency_ms) AS max_latency_ms,
+       avg(latency_ms) AS mean_latency_ms
+FROM lat GROUP BY run_id"""
+
+LATENCY_HISTOGRAM_SQL = LATENCY_ROWS_SQL + """,
+b AS (SELECT run_id, CASE WHEN latency_ms <= 0 THEN 0 ELSE CAST(floor(log2(latency_ms)) AS INTEGER) END AS bucket FROM lat)
+SELECT run_id, bucket, CASE WHEN bucket = 0 THEN 0 ELSE CAST(2 ** bucket AS BIGINT) END AS lower_ms,
+       count(*)::BIGINT AS n
+FROM b GROUP BY ALL"""
+
+TOP_LATENCY_REQUESTS_SQL = LATENCY_ROWS_SQL + """
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY latency_ms DESC, request_id) AS INTEGER) AS rank,
+       request_id, battery_id, latency_ms
+FROM lat QUALIFY rank <= 100"""
+
+FLEET_RESPONSES_SQL = _DECODED + """
+SELECT request_id, battery_id, run_id, ts, response_type, original_request_type FROM responses
+WHERE battery_id IN (SELECT battery_id FROM battery_fleet)"""
+
+CURRENT_ROWS_SQL = _DECODED + """,
+j AS (
+  SELECT s.request_id, q.battery_id, q.run_id, s.ts, s.response_type, q.request_type
+  FROM responses s JOIN requests q ON q.request_id = s.request_id
+), lq AS (
+  SELECT battery_id, ts, request_id AS latest_id FROM requests
+  QUALIFY row_number() OVER (PARTITION BY battery_id, ts ORDER BY msg_seq DESC) = 1
+), cur AS (
+  SELECT j.request_id, j.battery_id, j.run_id, j.ts, j.response_type, j.request_type,
+         coalesce(l.latest_id <> j.request_id, true) AS is_stale
+  FROM j ASOF LEFT JOIN lq l ON j.battery_id = l.battery_id AND j.ts >= l.ts
+)"""
+
+CURRENT_RESPONSES_SQL = CURRENT_ROWS_SQL + "\nSELECT * FROM cur"
+
+GRANTED_ACTIONS_SQL = CURRENT_ROWS_SQL + """
+SELECT c.request_id, c.battery_id AS id, c.battery_id, c.run_id, c.request_type AS action_type,
+       c.ts + to_microseconds(CAST(g.packet_time_s * 1000000 AS BIGINT)) AS action_ts
+FROM cur c JOIN grid_runs g ON g.run_id = c.run_id
+WHERE NOT c.is_stale AND c.response_type = 'GRANTED'"""
+
+STALE_RESPONSE_RATE_SQL = CURRENT_ROWS_SQL + """
+SELECT run_id, count(*)::BIGINT AS responses, count(*) FILTER (WHERE is_stale)::BIGINT AS stale,
+       count(*) FILTER (WHERE is_stale AND response_type = 'GRANTED')::BIGINT AS stale_granted,
+       (count(*) FILTER (WHERE is_stale))::DOUBLE / count(*) AS stale_rate
+FROM cur GROUP BY run_id"""
+
+DENIAL_STREAKS_SQL = CURRENT_ROWS_SQL + """,
+g AS (
+  SELECT *, sum(CASE WHEN response_type <> 'DENIED' THEN 1 ELSE 0 END)
+            OVER (PARTITION BY battery_id ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS seg
+  FROM cur
+), st AS (
+  SELECT battery_id, seg, count(*) AS len, min(ts) AS s, max(ts) AS e
+  FROM g WHERE response_type = 'DENIED' GROUP BY ALL
+), best AS (
+  SELECT * FROM st QUALIFY row_number() OVER (PARTITION BY battery_id ORDER BY len DESC, s) = 1
+), n AS (SELECT battery_id, count(*)::BIGINT AS responses FROM cur GROUP BY ALL)
+SELECT n.battery_id, n.responses, coalesce(best.len, 0)::BIGINT AS longest_denied,
+       best.s AS streak_start, best.e AS streak_end
+FROM n LEFT JOIN best ON best.battery_id = n.battery_id"""
+
+ORPHAN_RESPONSES_SQL = _DECODED + """
+SELECT s.request_id, s.battery_id, s.run_id, s.ts,
+       CASE WHEN q.request_id IS NULL THEN 'no_request' ELSE 'battery_mismatch' END AS issue
+FROM responses s LEFT JOIN requests q ON q.request_id = s.request_id
+WHERE q.request_id IS NULL OR q.battery_id <> s.battery_id"""
+
+PACKET_ENERGY_ROWS_SQL = f"WITH {common.DECODED_ACTIONS_SQL}" + """,
+pe AS (
+  SELECT a.msg_seq, a.run_id, a.battery_id, a.ts, a.action_type,
+         CASE a.action_type WHEN 'CHARGE' THEN -1 ELSE 1 END * g.packet_power_w * g.packet_time_s / 1e9 AS grid_gws,
+         CASE a.action_type WHEN 'CHARGE' THEN 1 ELSE -1 END * g.packet_power_w * g.packet_time_s / 3.6e6 AS battery_kwh
+  FROM actions a JOIN grid_runs g ON g.run_id = a.run_id
+)"""
+
+PACKET_ENERGY_SQL = PACKET_ENERGY_ROWS_SQL + "\nSELECT * FROM pe"
+
+STATE_OF_CHARGE_SQL = PACKET_ENERGY_ROWS_SQL + """,
+f AS (SELECT DISTINCT battery_id, initial_soc, capacity_kwh FROM battery_fleet)
+SELECT pe.msg_seq, pe.battery_id, pe.ts, pe.action_type,
+       f.initial_soc + sum(pe.battery_kwh) OVER (PARTITION BY pe.battery_id ORDER BY pe.ts, pe.msg_seq
+                                                 ROWS UNBOUNDED PRECEDING) / f.capacity_kwh AS soc_after
+FROM pe JOIN f ON f.battery_id = pe.battery_id"""
+
+RUN_ENERGY_BALANCE_SQL = PACKET_ENERGY_ROWS_SQL + """
+SELECT g.run_id,
+       count(pe.msg_seq) FILTER (WHERE pe.action_type = 'CHARGE')::BIGINT AS charge_packets,
+       count(pe.msg_seq) FILTER (WHERE pe.action_type = 'DISCHARGE')::BIGINT AS discharge_packets,
+       coalesce(sum(pe.grid_gws), 0.0)::DOUBLE AS net_grid_gws,
+       coalesce(sum(pe.battery_kwh), 0.0)::DOUBLE AS net_battery_kwh
+FROM grid_runs g LEFT JOIN pe ON pe.run_id = g.run_id GROUP BY g.run_id"""
+
+FLEET_SIZE_CHECK_SQL = f"WITH {common.DECODED_REQUESTS_SQL}" + """,
+asking AS (SELECT DISTINCT run_id, battery_id FROM requests)
+SELECT g.run_id, (g.pods::BIGINT * g.batteries_per_pod) AS configured,
+       (SELECT count(DISTINCT f.battery_id) FROM battery_fleet f WHERE f.run_id = g.run_id)::BIGINT AS registered,
+       (SELECT count(*) FROM asking a WHERE a.run_id = g.run_id)::BIGINT AS requesting,
+       (SELECT count(*) FROM asking a WHERE a.run_id = g.run_id AND NOT EXISTS (
+           SELECT 1 FROM battery_fleet f WHERE f.run_id = a.run_id AND f.battery_id = a.battery_id)
+       )::BIGINT AS unregistered
+FROM grid_runs g"""

@@ -199,3 +199,96 @@ def latest_grid_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the latest system frequency per run and the latest DK2 inertia."""
     freq = coordination.latest_frequency(common.sysfreq(spark, data_dir))
     return freq.unionByName(latest_inertia(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the grid-side jobs, over the raw tables.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+
+PMU_SCAN_SQL = f"""WITH scanned AS (
+  SELECT file_name, position, run_id,
+         CASE WHEN regexp_full_match(timestamp, '{_ISO}') THEN TRY_CAST(timestamp AS TIMESTAMPTZ) END AS reading_time,
+         location, frequency, voltage, current, consumption, production
+  FROM pmu_history
+)"""
+
+PMU_HISTORY_SCAN_SQL = PMU_SCAN_SQL + """
+SELECT *, reading_time IS NOT NULL AND frequency IS NOT NULL AS usable FROM scanned"""
+
+LOCATION_COUNT_SQL = """SELECT run_id, count(DISTINCT location)::BIGINT AS n_locations, count(*)::BIGINT AS n_readings
+FROM pmu_history GROUP BY run_id"""
+
+TICKS_SQL = PMU_SCAN_SQL + """,
+usable AS (SELECT * FROM scanned WHERE reading_time IS NOT NULL AND frequency IS NOT NULL),
+ticks AS (
+  SELECT run_id, reading_time AS tick_time,
+         row_number() OVER (PARTITION BY run_id ORDER BY reading_time)::BIGINT AS batch_id
+  FROM (SELECT DISTINCT run_id, reading_time FROM usable)
+)"""
+
+_HOURS = """, hours AS (
+  SELECT hour_utc, dk2 FROM (
+    SELECT DISTINCT
+      CASE WHEN regexp_full_match(HourUTC, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+           THEN TRY_CAST(HourUTC || 'Z' AS TIMESTAMPTZ) END AS hour_utc,
+      InertiaDK2GWs AS dk2
+    FROM inertia_hours)
+  WHERE hour_utc IS NOT NULL AND dk2 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hour_utc ORDER BY dk2 DESC) = 1
+)"""
+
+INERTIA_ASOF_SQL = TICKS_SQL + _HOURS + """
+SELECT t.run_id, t.batch_id, t.tick_time, h.hour_utc, coalesce(h.dk2, 0.0) AS inertia_gws
+FROM ticks t ASOF LEFT JOIN hours h ON t.tick_time >= h.hour_utc"""
+
+ACTIONS_BY_TICK_SQL = TICKS_SQL + ", " + common.DECODED_ACTIONS_SQL + """,
+rev AS (SELECT run_id, -epoch_us(tick_time) AS k, batch_id FROM ticks),
+assigned AS (
+  SELECT a.msg_seq, a.run_id, a.ts, a.action_type, r.batch_id
+  FROM (SELECT *, -epoch_us(ts) AS k FROM actions) a ASOF LEFT JOIN rev r ON a.run_id = r.run_id AND a.k >= r.k
+)
+SELECT * FROM assigned"""
+
+NET_ENERGY_SQL = ACTIONS_BY_TICK_SQL.replace("\nSELECT * FROM assigned", "") + """,
+n AS (SELECT run_id, batch_id, sum(CASE action_type WHEN 'DISCHARGE' THEN 1 ELSE -1 END) AS np
+      FROM assigned WHERE batch_id IS NOT NULL GROUP BY ALL)
+SELECT t.run_id, t.batch_id, t.tick_time, coalesce(n.np, 0)::BIGINT AS net_packets,
+       coalesce(n.np, 0) * g.packet_power_w * g.packet_time_s / 1e9 AS net_gws
+FROM ticks t LEFT JOIN n ON n.run_id = t.run_id AND n.batch_id = t.batch_id
+LEFT JOIN grid_runs g ON g.run_id = t.run_id"""
+
+NOMINAL_CROSSINGS_SQL = TICKS_SQL + """,
+r AS (
+  SELECT u.run_id, t.batch_id, u.location, u.frequency
+  FROM usable u JOIN ticks t ON t.run_id = u.run_id AND t.tick_time = u.reading_time
+), pairs AS (
+  SELECT c.run_id, c.batch_id, p.frequency AS prev, c.frequency AS cur, coalesce(g.nominal_hz, 50.0) AS f0
+  FROM r c JOIN r p ON p.run_id = c.run_id AND p.batch_id = c.batch_id - 1 AND p.location = c.location
+  LEFT JOIN grid_runs g ON g.run_id = c.run_id
+), flags AS (
+  SELECT run_id, batch_id, bool_or((prev > f0 AND f0 >= cur) OR (prev < f0 AND f0 <= cur)) AS c
+  FROM pairs GROUP BY ALL
+)
+SELECT t.run_id, t.batch_id, t.tick_time, coalesce(f.c, false) AS crossed
+FROM ticks t LEFT JOIN flags f ON f.run_id = t.run_id AND f.batch_id = t.batch_id"""
+
+LOCATION_HEAD_SQL = PMU_SCAN_SQL + """
+SELECT run_id, location,
+       CAST(row_number() OVER (PARTITION BY run_id, location ORDER BY reading_time, position) AS INTEGER) AS rn,
+       date_trunc('second', reading_time) AS time_s, frequency
+FROM scanned WHERE reading_time IS NOT NULL AND frequency IS NOT NULL
+QUALIFY rn <= 1000"""
+
+INERTIA_GAPS_SQL = """WITH h AS (
+  SELECT *, CASE WHEN regexp_full_match(HourUTC, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                 THEN TRY_CAST(HourUTC || 'Z' AS TIMESTAMPTZ) END AS hour_utc
+  FROM inertia_hours
+), ok AS (SELECT * FROM h WHERE hour_utc IS NOT NULL),
+per AS (
+  SELECT hour_utc, count(*) AS rows_, count(InertiaDK2GWs) AS dk2 FROM (SELECT DISTINCT * FROM ok) GROUP BY hour_utc
+), span AS (
+  SELECT unnest(generate_series(min(hour_utc), max(hour_utc), INTERVAL 1 HOUR)) AS hour_utc FROM ok
+)
+SELECT s.hour_utc,
+       CASE WHEN p.rows_ IS NULL THEN 'missing' WHEN p.rows_ > 1 THEN 'conflict' ELSE 'no_dk2' END AS issue
+FROM span s LEFT JOIN per p ON p.hour_utc = s.hour_utc
+WHERE p.rows_ IS NULL OR p.rows_ > 1 OR p.dk2 = 0"""

@@ -194,3 +194,57 @@ def write_run_report_csv(report: DataFrame, path: str) -> None:
     cols = [c for c, _ in RESULT_COLUMNS]
     line = F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
     report.orderBy("time_ns").select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+# Reference SQL (DuckDB) for the export parsers, over the raw line tables.
+_NUM_SQL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_SQL = r"^[+-]?[0-9]+$"
+
+
+def _field_sql(i: int, name: str, sql_type: str) -> str:
+    pattern = _INT_SQL if sql_type in ("bigint", "int") else _NUM_SQL
+    duck = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}[sql_type]
+    f = f"trim(f[{i + 1}])"
+    return (f"CASE WHEN regexp_full_match({f}, '{pattern}') THEN TRY_CAST({f} AS {duck}) END AS {name}, "
+            f"(len(f) < {i + 1} OR (regexp_full_match({f}, '{pattern}') "
+            f"AND TRY_CAST({f} AS {duck}) IS NOT NULL)) AS ok_{name}")
+
+
+RUN_RESULTS_SCAN_SQL = ("WITH s AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM run_exports "
+                        "WHERE trim(line) <> ''), t AS (SELECT file_name, line_no, "
+                        + ", ".join(_field_sql(i, n, ty) for i, (n, ty) in enumerate(RESULT_COLUMNS))
+                        + " FROM s WHERE len(f) IN (10, 13, 14))\nSELECT file_name, line_no, "
+                        + ", ".join(n for n, _ in RESULT_COLUMNS) + " FROM t WHERE "
+                        + " AND ".join(f"ok_{n}" for n, _ in RESULT_COLUMNS))
+
+TRACE_SAMPLES_SQL = r"""WITH tok AS (
+  SELECT file_name, line_no, regexp_split_to_array(trim(line), '\s+') AS t,
+         regexp_extract(file_name, '^simulations([0-9]+)_frequency_([0-9]+)_([0-9]+)\.csv$', ['e', 'p', 'b']) AS m
+  FROM trace_exports
+  WHERE line_no > 3 AND regexp_full_match(file_name, '^simulations([0-9]+)_frequency_([0-9]+)_([0-9]+)\.csv$')
+), samples AS (
+  SELECT file_name, line_no, CAST(m.e AS BIGINT) AS experiment, CAST(m.p AS INTEGER) AS pods,
+         CAST(m.b AS INTEGER) AS batteries_per_pod,
+         CASE WHEN regexp_full_match(t[1], '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$')
+              THEN TRY_CAST(t[1] AS TIMESTAMPTZ) END AS time,
+         CASE WHEN regexp_full_match(t[2], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(t[2] AS DOUBLE) END AS frequency
+  FROM tok WHERE len(t) = 2
+), kept AS (SELECT * FROM samples WHERE time IS NOT NULL AND frequency IS NOT NULL),
+el AS (
+  SELECT *, (epoch_us(time) - min(epoch_us(time)) OVER (PARTITION BY file_name)) / 1e6 AS elapsed_s FROM kept
+)"""
+
+FREQUENCY_TRACE_SCAN_SQL = TRACE_SAMPLES_SQL + """
+SELECT file_name, line_no, experiment, pods, batteries_per_pod, time, frequency FROM kept"""
+
+ELAPSED_SECONDS_SQL = TRACE_SAMPLES_SQL + """
+SELECT file_name, line_no, time, elapsed_s, frequency FROM el"""
+
+TRACE_SLICE_SQL = TRACE_SAMPLES_SQL + """,
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY time, line_no) - 1 AS INTEGER) AS pos
+           FROM kept)
+SELECT file_name, pos, line_no, time, frequency FROM ranked WHERE pos >= 150 AND pos < 200"""
+
+COMPARE_RUNS_SQL = TRACE_SAMPLES_SQL + """
+SELECT file_name, line_no, experiment, pods::BIGINT * batteries_per_pod AS fleet_size, elapsed_s, frequency FROM el"""

@@ -56,9 +56,14 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(x) -> bool:
+    if x is None or x is pd.NaT or x is pd.NA:
+        return True
+    return isinstance(x, float) and math.isnan(x)
+
+
 def _equal(a, b, tol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, float) or isinstance(b, float):
