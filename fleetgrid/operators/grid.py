@@ -14,14 +14,20 @@ frequency crosses or reaches nominal.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.config import JOULES_PER_GWS, NOMINAL_HZ
 from fleetgrid.operators.asof import asof_join
 
+# The ledger fold runs in Python workers; shipping this module's functions by
+# value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Tick-level series hold one row per grid instant (8,640 a day per run at a
 # 10 s cadence) whatever the fleet size, so ordered windows over a run's ticks
 # stay small; the fleet-sized tables are reduced to ticks before any such window.

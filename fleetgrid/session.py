@@ -37,14 +37,17 @@ def build_session(master: str | None = None, app_name: str = "fleetgrid",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by spark.checkpoint.dir.
 
-    When the setting is unset (a local run or a test), a fresh folder under
-    the system temp area is created and registered; on a cluster the setting
-    must name shared storage.
+    When the setting is unset in a local session (a laptop run or a test), a
+    fresh folder under the system temp area is created and registered.  On a
+    cluster the setting must name shared storage: a machine-local folder
+    would not survive the loss of an executor, so an unset setting is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster")
         current = tempfile.mkdtemp(prefix="fleetgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)

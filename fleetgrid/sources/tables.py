@@ -12,14 +12,43 @@ from pyspark.sql import functions as F
 
 MESSAGE_TABLES = ("freq_msgs", "request_msgs", "response_msgs", "action_msgs")
 
+_MESSAGE_SCHEMA = "msg_seq bigint, topic_partition int, run_id bigint, ts timestamp, value string"
+_LINES_SCHEMA = "file_name string, line_no int, line string"
+
+# Stored layout of every table.  Declaring it spares each read a footer scan
+# for schema inference, which on a large folder means listing and opening
+# files on the driver before planning can start.
+TABLE_SCHEMAS = {
+    "freq_msgs": _MESSAGE_SCHEMA,
+    "request_msgs": _MESSAGE_SCHEMA,
+    "response_msgs": _MESSAGE_SCHEMA,
+    "action_msgs": _MESSAGE_SCHEMA,
+    "grid_runs": ("run_id bigint, run_name string, started_at timestamp, ended_at timestamp, pods int, "
+                  "batteries_per_pod int, request_interval_s double, packet_power_w double, "
+                  "packet_time_s double, soc_low double, soc_high double, nominal_hz double, "
+                  "locations array<string>, notes string"),
+    "battery_fleet": ("battery_id string, run_id bigint, pod int, slot int, capacity_kwh double, "
+                      "initial_soc double, registered_at timestamp"),
+    "inertia_hours": ("HourUTC string, HourDK string, InertiaNordicGWs double, InertiaDK2GWs double, "
+                      "InertiaNOGWs double, InertiaSEGWs double, InertiaFIGWs double"),
+    "pmu_history": ("run_id bigint, file_name string, position bigint, timestamp string, location string, "
+                    "voltage double, current double, frequency double, consumption double, "
+                    "production double"),
+    "run_exports": _LINES_SCHEMA,
+    "trace_exports": _LINES_SCHEMA,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the service, as stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of the service, as stored, read with its declared schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
