@@ -58,17 +58,30 @@ RESPONSE_FAST_RE = (r'^\{"id":"(' + _TEXT + r'+)","batteryId":"(' + _TEXT + r'+)
 ACTION_FAST_RE = (r'^\{"id":"(' + _TEXT + r'*)","batteryId":"(' + _TEXT + r'+)",'
                   r'"actionType":"(CHARGE|DISCHARGE)"\}\z')
 
+# Joins the captured fields of a canonical message; excluded from field text.
+_SEP = "\u0001"
 
-def _base(msgs: DataFrame, fast_re: str | None = None) -> DataFrame:
+
+def _base(msgs: DataFrame, fast_re: str | None = None, groups: int = 0) -> DataFrame:
     """Flag canonical messages, then parse only the others, once.
 
+    A canonical message is matched once: ``regexp_replace`` rewrites it to its
+    captured fields joined by U+0001 (a character the fields cannot hold), so a
+    changed value marks a match and a split yields the fields as ``_parts``.
     Later projections reference the parsed columns instead of repeating the
     parse; the canonical check keeps the common case off the JSON parser.
     """
     cols = [c for c in MESSAGE_COLUMNS if c in msgs.columns]
     extra = [c for c in msgs.columns if c not in MESSAGE_COLUMNS]
-    fast = F.coalesce(F.col("value").rlike(fast_re), F.lit(False)) if fast_re else F.lit(False)
-    parsed = msgs.select(*cols, *extra, fast.alias("_fast"))
+    if fast_re:
+        joined = F.regexp_replace(F.col("value"), fast_re, _SEP.join(f"${i + 1}" for i in range(groups)))
+        parsed = msgs.select(*cols, *extra, joined.alias("_joined"))
+        fast = F.coalesce(F.col("_joined") != F.col("value"), F.lit(False))
+        parsed = parsed.select(*cols, *extra, fast.alias("_fast"),
+                               F.when(fast, F.split(F.col("_joined"), _SEP)).alias("_parts"))
+    else:
+        parsed = msgs.select(*cols, *extra, F.lit(False).alias("_fast"),
+                             F.lit(None).cast("array<string>").alias("_parts"))
     parsed = parsed.withColumn("_v", F.when(~F.col("_fast"), wire.parse(F.col("value"))))
     return parsed.withColumn("_obj", wire.as_object(F.col("_v")))
 
@@ -89,16 +102,17 @@ def _finish(df: DataFrame, checks, typed: dict[str, Column],
         if fast_typed:
             slow = F.when(fast, fast_typed[name]).otherwise(slow)
         out = out.withColumn(name, slow)
-    return out.drop("_v", "_obj", "_arr", "_elems", "_fast")
+    return out.drop("_v", "_obj", "_arr", "_elems", "_fast", "_parts")
 
 
-def _groups(pattern: str, names: list[str]) -> dict[str, Column]:
-    return {n: F.regexp_extract(F.col("value"), pattern, i + 1) for i, n in enumerate(names)}
+def _groups(names: list[str]) -> dict[str, Column]:
+    """The captured fields of a canonical message, by name, in capture order."""
+    return {n: F.col("_parts")[i] for i, n in enumerate(names)}
 
 
 def classify_requests(msgs: DataFrame) -> DataFrame:
     """Battery requests: keys exactly id, batteryId, requestType."""
-    df = _with_heartbeat(_base(msgs, REQUEST_FAST_RE))
+    df = _with_heartbeat(_base(msgs, REQUEST_FAST_RE, 3))
     o = F.col("_obj")
     keys = ["id", "batteryId", "requestType"]
     checks = [
@@ -114,12 +128,12 @@ def classify_requests(msgs: DataFrame) -> DataFrame:
         "battery_id": wire.string_value(_field(o, "batteryId")),
         "request_type": wire.string_value(_field(o, "requestType")),
     }
-    return _finish(df, checks, typed, _groups(REQUEST_FAST_RE, list(typed)))
+    return _finish(df, checks, typed, _groups(list(typed)))
 
 
 def classify_responses(msgs: DataFrame) -> DataFrame:
     """Coordinator responses; originalRequestType may be absent or null."""
-    df = _with_heartbeat(_base(msgs, RESPONSE_FAST_RE))
+    df = _with_heartbeat(_base(msgs, RESPONSE_FAST_RE, 4))
     o = F.col("_obj")
     allowed = ["id", "batteryId", "responseType", "originalRequestType"]
     required = ["id", "batteryId", "responseType"]
@@ -139,12 +153,12 @@ def classify_responses(msgs: DataFrame) -> DataFrame:
         "response_type": wire.string_value(_field(o, "responseType")),
         "original_request_type": wire.string_value(orig),
     }
-    return _finish(df, checks, typed, _groups(RESPONSE_FAST_RE, list(typed)))
+    return _finish(df, checks, typed, _groups(list(typed)))
 
 
 def classify_actions(msgs: DataFrame) -> DataFrame:
     """Battery action reports; ``id`` repeats the battery id and may be any string."""
-    df = _with_heartbeat(_base(msgs, ACTION_FAST_RE))
+    df = _with_heartbeat(_base(msgs, ACTION_FAST_RE, 3))
     o = F.col("_obj")
     keys = ["id", "batteryId", "actionType"]
     checks = [
@@ -160,7 +174,7 @@ def classify_actions(msgs: DataFrame) -> DataFrame:
         "battery_id": wire.string_value(_field(o, "batteryId")),
         "action_type": wire.string_value(_field(o, "actionType")),
     }
-    return _finish(df, checks, typed, _groups(ACTION_FAST_RE, list(typed)))
+    return _finish(df, checks, typed, _groups(list(typed)))
 
 
 def _reading_ok(m: Column) -> Column:

@@ -16,7 +16,7 @@ TOPICS = [
 
 def _without_fast_path(monkeypatch):
     real = messages._base
-    monkeypatch.setattr(messages, "_base", lambda msgs, fast_re=None: real(msgs, None))
+    monkeypatch.setattr(messages, "_base", lambda msgs, fast_re=None, groups=0: real(msgs, None))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
