@@ -75,7 +75,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
         .withColumn("_has_left", F.lit(True))
     buckets = last_in_bucket.join(left_buckets, [*by, "_b"], "full_outer")
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (buckets.withColumn("_carry", F.last(F.struct("_last_k", "_last"), ignorenulls=True).over(wb))
+    # Buckets holding only left rows have no summary; leave their struct null so
+    # that ``last(ignorenulls)`` skips them instead of carrying an empty one.
+    summary = F.when(F.col("_last_k").isNotNull(), F.struct("_last_k", "_last"))
+    carry = (buckets.withColumn("_carry", F.last(summary, ignorenulls=True).over(wb))
              .where(F.col("_has_left") & F.col("_carry").isNotNull())
              .select(*by, "_b", F.col("_carry")["_last_k"]["_o"].alias("_o"),
                      F.col("_carry")["_last"].alias("_val"),
