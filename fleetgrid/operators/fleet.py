@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.config import JOULES_PER_GWS, JOULES_PER_KWH
-from fleetgrid.operators.asof import asof_join
-from fleetgrid.operators.scans import running_sum
+from fleetgrid.operators.scans import next_row, running_sum
 
 # Time buckets for scans keyed by battery: one battery may send a large share
 # of all requests, so its history is split into buckets of this many seconds.
@@ -54,19 +53,27 @@ def current_responses(responses: DataFrame, requests: DataFrame,
     """Each response joined to its request, flagged stale unless it answers the
     battery's latest request at the response time.
 
-    The latest request is a keyed as-of join on the request's battery: the
-    request with the greatest (ts, msg_seq) at or before the response ts.
+    The latest request at time t is the one with the greatest (ts, msg_seq) at
+    or before t.  So a response at t answers the latest request exactly when
+    its request was sent at or before t and the battery's next request, in
+    (ts, msg_seq) order, was sent after t or not at all.  The next request
+    comes from a bucketed scan over each battery's requests, so a battery
+    sending a large share of all requests is spread over its time buckets.
     """
-    req = requests.select("request_id", "battery_id", "run_id", "request_type",
-                          F.col("ts").alias("req_ts"), F.col("msg_seq").alias("req_seq"))
+    req = requests.select("request_id", "battery_id", "run_id", "request_type", "ts", "msg_seq")
+    timed = next_row(req.where(F.col("ts").isNotNull()), ["battery_id"], "ts", ["msg_seq"],
+                     {"ts": F.col("ts")}, "_next", bucket_seconds)
+    untimed = req.where(F.col("ts").isNull()).withColumn("_next", F.lit(None).cast("struct<ts:timestamp>"))
+    req = timed.unionByName(untimed).select(
+        "request_id", "battery_id", "run_id", "request_type", F.col("ts").alias("req_ts"),
+        F.col("_next")["ts"].alias("next_req_ts"))
     resp = responses.select("request_id", F.col("battery_id").alias("resp_battery_id"), "ts",
                             "response_type", F.col("msg_seq").alias("resp_seq"))
     joined = resp.join(req, "request_id", "inner")
-    latest = asof_join(joined, requests, by=["battery_id"], left_time="ts", right_time="ts",
-                       values={"request_id": F.col("request_id")}, right_order=["msg_seq"],
-                       bucket_seconds=bucket_seconds, result="_latest")
-    stale = ~F.coalesce(F.col("_latest")["request_id"] == F.col("request_id"), F.lit(False))
-    return latest.select("request_id", "battery_id", "run_id", "ts", "response_type", "request_type",
+    current = (F.col("req_ts") <= F.col("ts")) & (
+        F.col("next_req_ts").isNull() | (F.col("next_req_ts") > F.col("ts")))
+    stale = ~F.coalesce(current, F.lit(False))
+    return joined.select("request_id", "battery_id", "run_id", "ts", "response_type", "request_type",
                          stale.alias("is_stale"), "resp_battery_id", "resp_seq")
 
 

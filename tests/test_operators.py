@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.asof import asof_join
-from fleetgrid.operators.scans import max_before, previous_row, running_sum
+from fleetgrid.operators.scans import max_before, next_row, previous_row, running_sum
 from fleetgrid.operators.stats import exact_median
 
 EPOCH = dt.datetime(2026, 5, 4)
@@ -82,8 +82,10 @@ def test_running_sum_and_previous_row_match_loop(spark):
     prev = previous_row(df, ["k"], "t", ["seq"], {"seq": F.col("seq")}, "prev", bucket_seconds=7)
     got_sum = {r["seq"]: r["cum"] for r in summed.collect()}
     got_prev = {r["seq"]: (r["prev"]["seq"] if r["prev"] is not None else None) for r in prev.collect()}
+    nxt = next_row(df, ["k"], "t", ["seq"], {"seq": F.col("seq")}, "next", bucket_seconds=7)
+    got_next = {r["seq"]: (r["next"]["seq"] if r["next"] is not None else None) for r in nxt.collect()}
 
-    exp_sum, exp_prev = {}, {}
+    exp_sum, exp_prev, exp_next = {}, {}, {}
     for key in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[3], r[1]))
         total, last = 0.0, None
@@ -91,9 +93,13 @@ def test_running_sum_and_previous_row_match_loop(spark):
             total += v
             exp_sum[seq] = total
             exp_prev[seq] = last
+            if last is not None:
+                exp_next[last] = seq
             last = seq
+        exp_next[last] = None
     assert got_sum == exp_sum
     assert got_prev == exp_prev
+    assert got_next == exp_next
 
 
 def test_max_before_matches_loop(spark):
