@@ -97,11 +97,13 @@ def _finish(df: DataFrame, checks, typed: dict[str, Column],
     fast = F.col("_fast")
     out = df.withColumn("reason", F.when(fast, F.lit(None).cast("string"))
                         .otherwise(F.when(~F.col("is_heartbeat"), reason)))
+    fields = {}
     for name, col in typed.items():
         slow = F.when(F.col("reason").isNull() & ~F.col("is_heartbeat"), col)
         if fast_typed:
             slow = F.when(fast, fast_typed[name]).otherwise(slow)
-        out = out.withColumn(name, slow)
+        fields[name] = slow
+    out = out.withColumns(fields)
     return out.drop("_v", "_obj", "_arr", "_elems", "_fast", "_parts")
 
 
