@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from fleetgrid.operators import fleet
 
 EPOCH = dt.datetime(2026, 5, 4)
@@ -53,3 +55,25 @@ def test_staleness_matches_loop(spark):
                         latest = r
         expected[rid] = not (latest is not None and latest[0] == rid and req_sec is not None)
     assert got == expected
+
+
+def test_request_policy_bands(spark):
+    fleet_rows = spark.createDataFrame(
+        [(f"b{i}", 1, soc) for i, soc in enumerate([0.1, 0.2, 0.5, 0.8, 0.9, None])],
+        "battery_id string, run_id long, initial_soc double")
+    runs = spark.createDataFrame([(1, 0.2, 0.8)], "run_id long, soc_low double, soc_high double")
+    got = {r["battery_id"]: r for r in fleet.request_policy(fleet_rows, runs).collect()}
+    assert [got[f"b{i}"]["band"] for i in range(6)] == ["below", "inside", "inside", "inside", "above", None]
+    probs = [got[f"b{i}"]["charge_probability"] for i in range(5)]
+    assert probs == pytest.approx([1.0, 0.0, 0.5, 1.0, 0.0], abs=1e-12)
+    # Probability 0 and 1 inside the band fix the type whatever the draw.
+    assert [got[f"b{i}"]["request_type"] for i in (0, 1, 3, 4)] == ["CHARGE", "DISCHARGE", "CHARGE", "DISCHARGE"]
+    assert got["b2"]["request_type"] in ("CHARGE", "DISCHARGE")
+    assert got["b5"]["request_type"] is None
+
+
+def test_request_policy_rejects_an_empty_band(spark):
+    fleet_rows = spark.createDataFrame([("b1", 1, 0.5)], "battery_id string, run_id long, initial_soc double")
+    runs = spark.createDataFrame([(1, 0.8, 0.2)], "run_id long, soc_low double, soc_high double")
+    with pytest.raises(Exception, match="charge band"):
+        fleet.request_policy(fleet_rows, runs).collect()
