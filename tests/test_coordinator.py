@@ -29,3 +29,18 @@ def test_matches_reference_sql(spark, duck, sf001, name, job, sql, key):
     actual = job(spark, sf001).toPandas()
     expected = duck.execute(sql).df()
     assert_same_rows(actual, expected, key)
+
+
+def test_grant_rule_worked_cases(spark):
+    from pyspark.sql import functions as F
+
+    from fleetgrid.operators import coordination
+    rows = [(hz, t) for hz in (49.999, 50.0, 50.001) for t in ("CHARGE", "DISCHARGE")]
+    df = spark.createDataFrame(rows, "frequency double, request_type string")
+    got = {(r["frequency"], r["request_type"]): r["g"] for r in df.select(
+        "frequency", "request_type",
+        coordination.grant(F.col("request_type"), F.col("frequency"), F.lit(50.0)).alias("g")).collect()}
+    # Charging is granted below nominal; exactly nominal grants a discharge.
+    assert got == {(49.999, "CHARGE"): "GRANTED", (49.999, "DISCHARGE"): "DENIED",
+                   (50.0, "CHARGE"): "DENIED", (50.0, "DISCHARGE"): "GRANTED",
+                   (50.001, "CHARGE"): "DENIED", (50.001, "DISCHARGE"): "GRANTED"}

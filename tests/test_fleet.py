@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fleetgrid.operators import fleet
 
 EPOCH = dt.datetime(2026, 5, 4)
@@ -77,3 +79,19 @@ def test_request_policy_rejects_an_empty_band(spark):
     runs = spark.createDataFrame([(1, 0.8, 0.2)], "run_id long, soc_low double, soc_high double")
     with pytest.raises(Exception, match="charge band"):
         fleet.request_policy(fleet_rows, runs).collect()
+
+
+def test_state_of_charge_worked_cases(spark):
+    # 4000 W for 300 s is 1/3 kWh, 0.024691358 of a 13.5 kWh battery; the result is not clamped.
+    acts = spark.createDataFrame(
+        [("b1", 1, "CHARGE"), ("b1", 2, "CHARGE"), ("b1", 3, "DISCHARGE"), ("b2", 1, "CHARGE")],
+        "battery_id string, seq long, action_type string").withColumn("ts", F.timestamp_seconds("seq"))
+    acts = acts.withColumn("battery_kwh", fleet.battery_kwh(F.col("action_type"), F.lit(4000.0), F.lit(300.0)))
+    fl = spark.createDataFrame([("b1", 0.6, 13.5), ("b2", 0.99, 13.5)],
+                               "battery_id string, initial_soc double, capacity_kwh double")
+    got = {(r["battery_id"], r["seq"]): r["soc_after"]
+           for r in fleet.state_of_charge(acts, fl, "ts", ["seq"]).collect()}
+    expected = {("b1", 1): 0.624691358, ("b1", 2): 0.649382716, ("b1", 3): 0.624691358, ("b2", 1): 1.014691358}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
