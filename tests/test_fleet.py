@@ -1,4 +1,4 @@
-"""Battery side: staleness of responses against a plain loop and the worked case."""
+"""Battery side: staleness against a plain loop, request policy and state of charge on worked cases."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from fleetgrid.operators import fleet
