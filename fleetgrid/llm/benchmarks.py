@@ -98,6 +98,16 @@ def _blocks(items: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
     yield ids, texts
 
 
+def batch_leaks(batch: pa.RecordBatch, items: SimpleNamespace, coverage: float,
+                least: int) -> Iterator[tuple[int, int, float, list]]:
+    """(row, item_id, coverage, tiles) of a batch of documents."""
+    words, first = hash_words(pc.utf8_lower(batch.column("text")), FOLD)
+    hits = np.flatnonzero(np.isin(hash_runs(words, least), items.seeds))
+    for i in np.unique(np.searchsorted(first, hits, "right") - 1).tolist():
+        for leak in find_leaks(words[first[i]:first[i + 1]], items, coverage, least):
+            yield i, *leak
+
+
 def leaked_items(documents: DataFrame, items: DataFrame, coverage: float = 0.8, least: int = 5) -> DataFrame:
     """A row for each document and benchmark item that it contains.
 
@@ -114,16 +124,10 @@ def leaked_items(documents: DataFrame, items: DataFrame, coverage: float = 0.8,
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                words, first = hash_words(pc.utf8_lower(batch.column("text")), FOLD)
-                runs = hash_runs(words, least)
-                hits = np.flatnonzero(np.isin(runs, block.value.seeds))
-                rows = []
-                for i in np.unique(np.searchsorted(first, hits, "right") - 1).tolist():
-                    for item_id, covered, tiles in find_leaks(
-                            words[first[i]:first[i + 1]], block.value, coverage, least):
-                        rows.append({"doc_id": batch.column("doc_id")[i].as_py(), "item_id": item_id,
-                                     "coverage": covered, "longest": max(t[2] for t in tiles),
-                                     "tiles": [dict(zip(("doc_start", "item_start", "words"), t)) for t in tiles]})
+                rows = [{"doc_id": batch.column("doc_id")[i].as_py(), "item_id": item_id, "coverage": covered,
+                         "longest": max(t[2] for t in tiles),
+                         "tiles": [dict(zip(("doc_start", "item_start", "words"), t)) for t in tiles]}
+                        for i, item_id, covered, tiles in batch_leaks(batch, block.value, coverage, least)]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
                     ("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("longest", pa.int64()),
                     ("tiles", pa.list_(pa.struct([(n, pa.int64()) for n in ("doc_start", "item_start", "words")])))]))
@@ -133,6 +137,21 @@ def leaked_items(documents: DataFrame, items: DataFrame, coverage: float = 0.8,
     return found
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, coverage: float = 0.8, least: int = 5) -> DataFrame:
+    """The documents, with all columns, into which no benchmark item leaks (see leaked_items)."""
+    for ids, texts in _blocks(items):
+        block = documents.sparkSession.sparkContext.broadcast(index_items(ids, texts, least))
+
+        def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                keep = np.ones(batch.num_rows, bool)
+                keep[[leak[0] for leak in batch_leaks(batch, block.value, coverage, least)]] = False
+                yield batch.filter(pa.array(keep))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain to four fifths or more."""
     return leaked_items(read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

@@ -26,9 +26,10 @@ def with_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
             .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES))
 
 
-def slot_bytes(documents: DataFrame) -> dict[int, int]:
-    """Bytes of each virtual slot in use: as many numbers as there are slots at most."""
-    return dict(documents.groupBy("virtual_slot").agg(F.sum("size")).toLocalIterator())
+def slot_sizes(documents: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Bytes and rows of each virtual slot in use: no more numbers than there are slots."""
+    rows = documents.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
+    return {r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}
 
 
 def assign(sizes: dict[int, int], shards: int) -> dict[int, int]:
@@ -86,40 +87,45 @@ def load_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
     return dict(rows.select("virtual_slot", "shard").toLocalIterator())
 
 
-def place(documents: DataFrame, placed: dict[int, int], version: int = 1) -> DataFrame:
+def place(documents: DataFrame, placed: dict[int, int], counts: dict[int, int], version: int = 1) -> DataFrame:
     """Add shard, slot and map_version to documents that have virtual slots.
 
     ``slot`` numbers the documents of a shard from 0 without gaps.  A virtual
     slot starts where those before it in its shard end, so rows are numbered
     within virtual slots only and no task sees a whole shard.
     """
-    spark = documents.sparkSession
-    counts = dict(documents.groupBy("virtual_slot").count().toLocalIterator())
     starts, filled = [], {}
     for slot in sorted(counts):
         shard = placed[slot]
         starts.append((slot, shard, filled.get(shard, 0)))
         filled[shard] = filled.get(shard, 0) + counts[slot]
-    table = spark.createDataFrame(starts, "virtual_slot int, shard int, start long")
+    table = documents.sparkSession.createDataFrame(starts, "virtual_slot int, shard int, start long")
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "size", "text_crc32")
     return (documents.withColumn("number", F.row_number().over(within) - 1)
             .join(F.broadcast(table), "virtual_slot")  # a row for each virtual slot at most
-            .withColumn("slot", F.col("start") + F.col("number"))
-            .withColumn("map_version", F.lit(version)).drop("start", "number"))
+            .withColumns({"slot": F.col("start") + F.col("number"), "map_version": F.lit(version)})
+            .drop("start", "number"))
 
 
-def level_shards(documents: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def level_shards(documents: DataFrame, shards: int, slots: int = SLOTS, keep: tuple[str, ...] = (),
+                 map_path: str | None = None) -> DataFrame:
     """Put every row of ``documents`` into a shard so that the shards' bytes are near equal.
 
     Returns doc_id, size, text_crc32, law, shard, slot, grown_shard (null: a
-    document's shard depends on sizes, not on its id alone), virtual_slot and
-    map_version.  Null texts have no bytes, rows without doc_id share a virtual
-    slot, and other columns are ignored.
+    document's shard depends on sizes, not on its id alone), virtual_slot,
+    map_version and the columns in ``keep``.  Null texts have no bytes, rows
+    without doc_id share a virtual slot, and other columns are ignored.  The map
+    becomes version 1 of the table at ``map_path``, if given.
     """
-    rows = with_slots(documents, slots).select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "virtual_slot")
-    return place(rows, assign(slot_bytes(rows.select("virtual_slot", "size")), shards)).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    rows = with_slots(documents.select("doc_id", "text", *(c for c in keep if c not in ("doc_id", "text"))), slots)
+    rows = rows.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    n_bytes, counts = slot_sizes(rows)
+    placed = assign(n_bytes, shards)
+    if map_path:
+        save_map(documents.sparkSession, placed, map_path, 1)
+    rows = rows.select("doc_id", *(c for c in keep if c != "doc_id"), "size", "text_crc32", "virtual_slot")
+    return place(rows, placed, counts).select(
+        "doc_id", *(c for c in keep if c != "doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 
 

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.common import read_documents, saved, slices
@@ -213,6 +213,21 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, with all columns, without those similar to one of a smaller doc_id.
+
+    Of rows with equal doc_id and text one stays; rows without doc_id stay.
+    """
+    groups = similar_documents(documents, length, percent)
+    stay = groups.where("doc_id = component_id").select("doc_id").distinct()
+    with_id = documents.where("doc_id is not null").join(stay, "doc_id", "left_semi")
+    same = Window.partitionBy("doc_id").orderBy("similar_text")
+    first = (with_id.withColumn("similar_text", F.xxhash64("text"))
+             .withColumn("similar_before", F.lag("similar_text").over(same))
+             .where("similar_before is null or similar_before != similar_text").drop("similar_text", "similar_before"))
+    return first.select(*documents.columns).unionByName(documents.where("doc_id is null"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 of 100 four-word shingles."""
     return similar_documents(read_documents(spark, data_dir), 4, 85)
