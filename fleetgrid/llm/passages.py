@@ -108,7 +108,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13) -> DataFrame:
     windows are compared; a row without doc_id is kept whole and removes
     nothing elsewhere.
     """
-    buckets = 4 * partitions(documents.sparkSession)
+    buckets = partitions(documents.sparkSession)
     parts = _prime(buckets)
     repeats = repeated_windows(documents, length, buckets, parts)
 
