@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.common import saved
 
+_BATCH = 1 << 20
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges that a task sees by stars: every node points to the smallest it is linked with.
+
+    Edges are contracted about a million at a time, so memory stays bounded.
+    """
+    up: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        top = x
+        while up.setdefault(top, top) != top:
+            top = up[top]
+        while up[x] != top:
+            up[x], x = top, up[x]
+        return top
+
+    def stars() -> pa.RecordBatch:
+        edges = [(x, root(x)) for x in list(up)]
+        edges = [(x, r) for x, r in edges if x != r]
+        up.clear()
+        nodes, tops = zip(*edges) if edges else ((), ())
+        return pa.record_batch([pa.array(nodes, pa.int64()), pa.array(tops, pa.int64())], ["node", "top"])
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(a), root(b)
+            up[max(a, b)] = min(a, b)
+        if len(up) > _BATCH:
+            yield stars()
+    yield stars()
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each node of links (a, b) reaches.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  Paths
-    shrink by about half in each round, and a node with very many neighbours
-    only ever meets its own minimum.
+    Tasks contract the edges they hold to stars.  Then, until nothing changes,
+    the edges of each node meet in one task and are contracted again, and every
+    node moves on to where its top points.  Tops that very many nodes share are
+    looked up, not gathered.
     """
-    edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-                  .where("node != to").distinct())
-    before = None
+    kind, before = "node long, top long", None
+    edges = links.select("a", "b").mapInArrow(_contract, kind)
     while True:
-        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.least(F.min("to"), "node").alias("least"))
-        large = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        large = large.unionByName(edges.join(least, "node").select("node", F.col("least").alias("to"))).distinct()
-        least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = large.join(least, "node")
-        edges = saved(small.select("node", F.col("least").alias("to"))
-                      .unionByName(small.select(F.col("to").alias("node"), F.col("least").alias("to")))
-                      .where("node != to").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        edges = saved(edges.repartition("node").mapInArrow(_contract, kind))
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "top").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.groupBy("node").agg(F.min("to").alias("component")).unionByName(
-                edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
+            tops = edges.select(F.col("top").alias("node"), F.col("top").alias("component")).distinct()
+            return edges.select("node", F.col("top").alias("component")).unionByName(tops)
         before = now
+        higher = edges.groupBy("node").agg(F.min("top").alias("higher")).withColumnRenamed("node", "top")
+        moved = edges.join(higher, "top", "left")
+        # The edge from a top stays in the set, so every link is kept.
+        edges = moved.select("node", F.coalesce("higher", "top").alias("top"))

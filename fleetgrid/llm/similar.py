@@ -31,7 +31,8 @@ from fleetgrid.llm.common import read_documents, saved, slices
 from fleetgrid.llm.graphs import components
 from fleetgrid.llm.words import LOWER, hash_runs, hash_words, mix
 
-CELLS = 1 << 22  # of the tables that shingles and nodes are hashed into
+CELLS = 1 << 22  # of the table that tells which nodes are in a pair
+FREQUENCIES = 1 << 20  # cells of the table of shingle frequencies
 _PIECES = 64
 _SETS = "doc_id long, n_shingles long, node long, classes long, prefix array<long>"
 
@@ -55,17 +56,17 @@ def _classes(shingles: np.ndarray) -> int:
 
 
 def shingle_frequencies(documents: DataFrame, length: int) -> np.ndarray:
-    """In how many documents the shingles of each of CELLS hash cells are, as steps of a log scale.
+    """In how many documents the shingles of each of FREQUENCIES hash cells are, as steps of a log scale.
 
     The table has a fixed size whatever the corpus.  Shingles that share a cell
     look more frequent than they are, which only makes the order less sharp.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.uint32)
+        total = np.zeros(FREQUENCIES, np.uint32)
         for batch in slices(batches):
             sets = list(_shingle_sets(batch.column("text"), length))
-            cells = (np.concatenate(sets) & np.uint64(CELLS - 1)).astype(np.int64)
-            total += np.bincount(cells, minlength=CELLS).astype(np.uint32)
+            cells = (np.concatenate(sets) & np.uint64(FREQUENCIES - 1)).astype(np.int64)
+            total += np.bincount(cells, minlength=FREQUENCIES).astype(np.uint32)
         for i, piece in enumerate(np.split(total, _PIECES)):
             if piece.any():
                 yield pa.record_batch([pa.array([i], pa.int32()), pa.array([piece.tobytes()])], ["piece", "counts"])
@@ -81,8 +82,8 @@ def shingle_frequencies(documents: DataFrame, length: int) -> np.ndarray:
 
     kind = "piece int, counts binary"
     pieces = documents.select("text").mapInArrow(count, kind).repartition(_PIECES, "piece").mapInArrow(add, kind)
-    table = np.zeros(CELLS, np.uint8)
-    width = CELLS // _PIECES
+    table = np.zeros(FREQUENCIES, np.uint8)
+    width = FREQUENCIES // _PIECES
     for i, steps in pieces.toLocalIterator():
         table[i * width:(i + 1) * width] = np.frombuffer(bytes(steps), np.uint8)
     return table
@@ -99,7 +100,7 @@ def shingle_prefixes(documents: DataFrame, length: int, percent: int) -> DataFra
                 size.append(len(s))
                 node.append(_node(s) if len(s) else None)
                 classes.append(_classes(s))
-                steps = table.value[(s & np.uint64(CELLS - 1)).astype(np.int64)]
+                steps = table.value[(s & np.uint64(FREQUENCIES - 1)).astype(np.int64)]
                 keep = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
                 prefix.append(s[np.argsort(steps, kind="stable")[:keep]].view(np.int64))  # ties: by hash
             columns = [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()),
@@ -187,10 +188,13 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
 
     grouped = (entries.join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    # Which sizes and places of a shingle's nodes can give links between components at all.
+    # Of two components that share a shingle, one is not the component of its first kind of nodes.
+    # Only such kinds, by size and place, are held against the others.
     kinds = grouped.groupBy("shingle", "n_shingles", "at").agg(
         F.min("component").alias("low"), F.max("component").alias("high"))
-    open_kinds = (kinds.alias("a").join(kinds.alias("b"), "shingle")
+    first = F.first("low").over(Window.partitionBy("shingle").orderBy("at", "n_shingles"))
+    kinds = kinds.withColumn("first", first)
+    open_kinds = (kinds.where("low != first or high != first").alias("a").join(kinds.alias("b"), "shingle")
                   .where(_possible(percent, suffix=False)
                          & (F.least("a.low", "b.low") != F.greatest("a.high", "b.high")))
                   .select("shingle", F.col("a.n_shingles"), F.col("a.at"),
@@ -198,13 +202,14 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     rest = (grouped.join(open_kinds, ["shingle", "n_shingles", "at"]).alias("a")
             .join(grouped.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                   & (F.col("a.other_size") == F.col("b.n_shingles")) & (F.col("a.other_at") == F.col("b.at"))
-                  & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
-                  & _possible(percent))
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+                  & (F.col("a.component") != F.col("b.component")) & _possible(percent))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     rest = saved(rest)
     if not rest.isEmpty():
-        found = components(saved(links.unionByName(verified(rest, documents, length, percent))))
+        more = saved(verified(rest, documents, length, percent))
+        if not more.isEmpty():
+            found = components(links.unionByName(more))
 
     members = saved(sets.select("doc_id", "n_shingles", "node", "row").join(found, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")))
