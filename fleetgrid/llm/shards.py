@@ -43,11 +43,12 @@ def assign(sizes: dict[int, int], shards: int) -> dict[int, int]:
     return placed
 
 
-def rebalance(placed: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
+def rebalance(placed: dict[int, int], sizes: dict[int, int], shards: int, slack: float = 0.02) -> dict[int, int]:
     """Edit a map for new sizes or more shards, moving only slots that must move.
 
     Slots new to the map fill the emptiest shards.  Then the fullest shard gives
-    slots to the emptiest for as long as that brings the two closer.
+    slots to the emptiest for as long as that brings the two closer and they are
+    more than ``slack`` of a mean shard apart: a smaller gain is not worth a move.
     """
     placed = {slot: shard for slot, shard in placed.items() if slot in sizes and shard < shards}
     loads = [0] * shards
@@ -62,7 +63,7 @@ def rebalance(placed: dict[int, int], sizes: dict[int, int], shards: int) -> dic
     while True:
         full, empty = max(range(shards), key=loads.__getitem__), min(range(shards), key=loads.__getitem__)
         gap = loads[full] - loads[empty]
-        movable = [s for s in held[full] if 0 < sizes[s] < gap]
+        movable = [s for s in held[full] if 0 < sizes[s] < gap] if gap > slack * sum(loads) / shards else []
         if not movable:
             return placed
         slot = min(movable, key=lambda s: (abs(gap - 2 * sizes[s]), s))
