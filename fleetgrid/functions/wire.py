@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 # ISO-8601 UTC instant ending in Z with 0 to 9 fraction digits.
-ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of the JSON text, or null if it is not JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of the JSON text, or null if it is not JSON.
+
+    The parser stops after the first value.  Text that goes on after it fails
+    to parse as the only element of an array or as the only member of an object.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(value))
 
 
 def json_type(v: Column) -> Column:

@@ -81,15 +81,18 @@ def battery_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def battery_fleet_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the battery side's outputs: derived actions as wire JSON, request
-    latencies (before the staleness filter) and the final state of charge."""
+    latencies (before the staleness filter) and the final state of charge of
+    every registered battery, the initial one where it never acted."""
     base = out_dir.rstrip("/")
     acts = battery_fleet_job(spark, data_dir)
     wire_actions = messages.encode_actions(acts)
     paths = {"actions": f"{base}/actions", "latency": f"{base}/latency", "final_soc": f"{base}/final_soc"}
     wire_actions.write.mode("overwrite").parquet(paths["actions"])
     _latency(spark, data_dir).write.mode("overwrite").parquet(paths["latency"])
-    final = acts.groupBy("battery_id").agg(
-        F.max_by("soc_after", F.struct("action_ts", "request_id")).alias("soc"))
+    last = acts.groupBy("battery_id").agg(
+        F.max_by("soc_after", F.struct("action_ts", "request_id")).alias("last_soc"))
+    final = _fleet(spark, data_dir).join(last, "battery_id", "left").select(
+        "battery_id", F.coalesce("last_soc", "initial_soc").alias("soc"))
     final.write.mode("overwrite").parquet(paths["final_soc"])
     return paths
 

@@ -35,6 +35,11 @@ SCALING_METRICS = ["avg_frequency", "median_frequency", "stddev_frequency", "max
 TRACE_SALTS = 16
 
 
+def _stripped(text: Column | str) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def _typed_field(text: Column, sql_type: str) -> Column:
     pattern = _INT_RE if sql_type in ("bigint", "int") else _NUM_RE
     return F.when(text.rlike(pattern), text.try_cast(sql_type))
@@ -42,9 +47,9 @@ def _typed_field(text: Column, sql_type: str) -> Column:
 
 def parse_run_results(lines: DataFrame) -> DataFrame:
     """Typed run-result rows; blank, short, long or malformed lines give no row."""
-    fields = F.transform(F.split(F.col("line"), ","), lambda s: F.trim(s))
+    fields = F.transform(F.split(F.col("line"), ","), _stripped)
     df = lines.select("file_name", "line_no", "line", fields.alias("_f"))
-    df = df.where(F.trim("line") != "").withColumn("_n", F.size("_f")).where(F.col("_n").isin(10, 13, 14))
+    df = df.where(_stripped("line") != "").withColumn("_n", F.size("_f")).where(F.col("_n").isin(10, 13, 14))
     typed = []
     ok = F.lit(True)
     for i, (name, t) in enumerate(RESULT_COLUMNS):
@@ -57,7 +62,7 @@ def parse_run_results(lines: DataFrame) -> DataFrame:
 
 def parse_traces(lines: DataFrame) -> DataFrame:
     """Samples of exported frequency traces with experiment and fleet shape from the file name."""
-    tokens = F.split(F.trim(F.col("line")), r"\s+")
+    tokens = F.split(_stripped("line"), r"\s+")
     df = lines.where(F.col("line_no") > 3).select(
         "file_name", "line_no", tokens.alias("_t"),
         F.regexp_extract("file_name", TRACE_NAME_RE, 1).alias("_e"),

@@ -448,8 +448,12 @@ def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
         new_pmu = b.topic("readings").select(F.from_json("value", PMU_SCHEMA).alias("p")).select("p.*")
         readings = r.read_state("readings", PMU_SCHEMA, b.batch_id).unionByName(new_pmu)
         acols = [c.split(" ")[0] for c in ACTION_STATE.split(", ")]
-        new_act = messages.decode_actions(b.topic("actions")).select(*acols)
-        acts = r.read_state("actions", ACTION_STATE, b.batch_id).unionByName(new_act)
+        new_act = messages.decode_actions(b.topic("actions")).select(*acols, F.lit(False).alias("used"))
+        # Used actions stay until a redelivery would be late, so that it is known as one.
+        known = (r.read_state("actions", ACTION_STATE + ", used boolean", b.batch_id).unionByName(new_act)
+                 .groupBy(*(c for c in acols if c != "msg_seq"))
+                 .agg(F.min("msg_seq").alias("msg_seq"), F.max("used").alias("used")))
+        acts = known.where("not used").drop("used")
         p_wm, a_wm = b.watermarks["readings"], b.watermarks["actions"]
         threshold = F.when(p_wm.isNotNull() & a_wm.isNotNull(), F.least(p_wm, a_wm))
         scanned = grid.scan_pmu(readings)
@@ -472,8 +476,9 @@ def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
                                            "run_id")
         new_state = state.join(last.select("run_id"), "run_id", "left_anti").unionByName(last).withColumn(
             "prev_json", F.to_json("prev_adjusted")).drop("prev_adjusted")
-        used = assigned.where(F.col("batch_id").isNotNull()).select("msg_seq")
-        r.write_state("actions", acts.join(used, "msg_seq", "left_anti"), b.batch_id)
+        now = assigned.where(F.col("batch_id").isNotNull()).select("msg_seq", F.lit(True).alias("now"))
+        kept = known.join(now, "msg_seq", "left").withColumn("used", F.col("used") | F.coalesce("now", F.lit(False)))
+        r.write_state("actions", kept.where(~F.col("used") | (F.col("ts") >= a_wm)).drop("now"), b.batch_id)
         emitted = ready_rows.select("file_name", "position")
         r.write_state("readings", readings.join(emitted, ["file_name", "position"], "left_anti")
                       .where(F.col("timestamp").isNotNull()), b.batch_id)
@@ -490,4 +495,5 @@ def stream_grid_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     topics = {"readings": lambda folder, n: pmu_stream(spark, folder, n), "actions": "action_msgs"}
     run = _runner(spark, "grid-ledger", topics, grid_ledger_step(inertia, runs), out_dir, "10 minutes",
                   LEDGER_OUT_SCHEMA)
+    run.never_late = ("readings",)  # a recording of an earlier run may come at any time
     return run.run(data_dir, files_per_batch).output()

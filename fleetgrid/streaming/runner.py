@@ -86,6 +86,7 @@ class Runner:
     out_dir: str | None = None
     lateness: str | None = "10 minutes"     # None: never drop
     output_schema: str | None = None
+    never_late: tuple[str, ...] = ()        # topics whose rows are kept however old they are
     state_names: list[str] = field(default_factory=list)
 
     def __post_init__(self):
@@ -99,14 +100,17 @@ class Runner:
         return "/".join([self.out_dir, *parts])
 
     def read_state(self, name: str, schema: str, before: int) -> DataFrame:
-        """Newest snapshot of state ``name`` written by a batch earlier than ``before``."""
+        """State ``name`` as the last complete batch earlier than ``before`` left it.
+
+        Every batch writes all its states and then the marks, so the newest
+        marks name that batch.  Its snapshot may be empty.
+        """
         try:
             snaps = self.spark.read.schema(schema + ", batch bigint").parquet(self.path("state", name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        earlier = snaps.where(F.col("batch") < before)
-        newest = earlier.agg(F.max("batch").alias("_b"))
-        return earlier.join(newest, earlier["batch"] == newest["_b"], "left_semi").drop("batch")
+        last = self._committed_batches(before)
+        return snaps.where(F.col("batch") == last).drop("batch")
 
     def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Write this batch's snapshot into its own ``batch=<id>`` folder.
@@ -148,6 +152,7 @@ class Runner:
         # marks holds one row per topic, so the broadcast is bounded by the topic count.
         rows = raw.join(F.broadcast(marks), "topic", "left")
         late = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - delay)
+        late &= ~F.col("topic").isin(*self.never_late)
         if self.lateness is None:
             late = F.lit(False)
         rows = rows.withColumn("_late", late).cache()
@@ -180,7 +185,7 @@ class Runner:
         one exists), then optionally close.  Read results with :meth:`output`."""
         q = (self.stream(folder, files_per_batch).writeStream
              .option("checkpointLocation", self.path("checkpoint"))
-             .foreachBatch(lambda df, bid: self.process(df, bid))
+             .foreachBatch(lambda df, bid: self.process(df, 2 * bid))  # odd ids are for closing
              .trigger(availableNow=True).start())
         q.awaitTermination()
         if close:
@@ -188,15 +193,21 @@ class Runner:
         return self
 
     def close(self) -> None:
-        """Emit everything still pending, as if the watermark had passed all input."""
+        """Emit everything still pending, as if the watermark had passed all input.
+
+        Does nothing if no input came since the stream was last closed.
+        """
         last = self._committed_batches()
+        if last % 2:
+            return
         empty = self.spark.createDataFrame([], MESSAGE_SCHEMA + ", topic string")
         self.process(empty, last + 1, closing=True)
 
-    def _committed_batches(self) -> int:
+    def _committed_batches(self, before: int = 1 << 62) -> int:
+        """The newest complete batch earlier than ``before``, -1 without one."""
         try:
-            marks = self.spark.read.parquet(self.path("state", "marks"))
-            got = marks.agg(F.max("batch")).collect()[0][0]
+            marks = self.spark.read.schema(MARKS_SCHEMA + ", batch bigint").parquet(self.path("state", "marks"))
+            got = marks.where(F.col("batch") < before).agg(F.max("batch")).collect()[0][0]
             return -1 if got is None else int(got)
         except AnalysisException:
             return -1

@@ -145,3 +145,27 @@ def test_grid_ledger_stream_equals_batch(spark):
     spark.read.parquet(f"{src}/inertia_hours.parquet").write.mode("overwrite").parquet(f"{kept}/inertia_hours.parquet")
     expected = grid_jobs.grid_operator_job(spark, kept).toPandas()
     assert_same_rows(runner.output().toPandas(), expected, ["file_name", "position"])
+
+
+def test_a_second_run_without_input_adds_nothing(spark):
+    out = tempfile.mkdtemp(prefix="fleetgrid-out-")
+    first = jobs.stream_action_summary(spark, data_dir("sf0.001"), out).toPandas()
+    again = jobs.stream_action_summary(spark, data_dir("sf0.001"), out).toPandas()
+    assert_same_rows(again, first, ["run_id", "window_start"])
+
+
+def test_ledger_takes_old_recordings_and_counts_redelivered_actions_once(spark):
+    """Half of the runs' recordings arrive after the others have ended, and all actions a second time."""
+    from fleetgrid.plans import grid as grid_jobs
+    src, feed = data_dir("sf0.001"), tempfile.mkdtemp(prefix="fleetgrid-feed-")
+    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
+    first = pmu["run_id"] > pmu["run_id"].median()
+    again = actions.assign(msg_seq=actions["msg_seq"] + 10 ** 9)
+    for i, (readings, sent) in enumerate(((pmu[first], actions), (pmu[~first], again))):
+        for name, rows in (("pmu_history", readings), ("action_msgs", sent)):
+            rows.to_parquet(f"{feed}/{name}-{i}.parquet", index=False)
+            os.utime(f"{feed}/{name}-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    for name in ("inertia_hours", "grid_runs"):
+        pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{feed}/{name}.parquet", index=False)
+    found = jobs.stream_grid_ledger(spark, feed, files_per_batch=1).toPandas()
+    assert_same_rows(found, grid_jobs.grid_operator_job(spark, src).toPandas(), ["file_name", "position"])
