@@ -84,7 +84,7 @@ def shingle_frequencies(documents: DataFrame, length: int) -> np.ndarray:
     pieces = documents.select("text").mapInArrow(count, kind).repartition(_PIECES, "piece").mapInArrow(add, kind)
     table = np.zeros(FREQUENCIES, np.uint8)
     width = FREQUENCIES // _PIECES
-    for i, steps in pieces.toLocalIterator():
+    for i, steps in pieces.collect():  # a byte for each cell
         table[i * width:(i + 1) * width] = np.frombuffer(bytes(steps), np.uint8)
     return table
 
