@@ -342,13 +342,16 @@ def restamp_readings(msgs: DataFrame, overwrite: bool = True) -> DataFrame:
         F.col("z")["r"]["frequency"].alias("frequency"))
 
 
-def encode_responses(decisions: DataFrame) -> DataFrame:
-    """Wire JSON of decided responses; null fields are written as JSON null."""
+def encode_responses(decisions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wire JSON of decided responses; null fields are written as JSON null.
+
+    The columns in ``keep`` stay beside it.
+    """
     payload = F.struct(
         F.col("request_id").alias("id"), F.col("battery_id").alias("batteryId"),
         F.col("response_type").alias("responseType"),
         F.col("request_type").alias("originalRequestType"))
-    return decisions.select("request_id", "run_id", "ts",
+    return decisions.select("request_id", "run_id", "ts", *keep,
                             F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
 
 
