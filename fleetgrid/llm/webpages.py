@@ -200,9 +200,17 @@ def disguise(page: str, dice: random.Random) -> str:
 
 
 def train(pages: DataFrame, most_pages: int = 600) -> list[SimpleNamespace]:
-    """Boosted trees learned from the ``most_pages`` pages that come first by a hash of their id."""
+    """Boosted trees learned from the ``most_pages`` pages that come first by a hash of their id.
+
+    They are fewer if over seven eighths of a large table's pages are null.
+    """
     spark = pages.sparkSession
-    sample = pages.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id")).limit(most_pages)
+    order = F.xxhash64("page_id")
+    # Eight times as many pages as needed, so that what goes to one task does not grow with the table.
+    total = pages.count()
+    bound = (2**64 - 1) * min(total, 8 * most_pages) // max(total, 1) - 2**63
+    sample = (pages.where((order <= bound) & F.col("html").isNotNull())
+              .select("page_id", "html").orderBy(order).limit(most_pages))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
