@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.common import saved
 
-_BATCH = 1 << 20
 
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], most_nodes: int) -> Iterator[pa.RecordBatch]:
     """Replace the edges that a task sees by stars: every node points to the smallest it is linked with.
 
-    Edges are contracted about a million at a time, so memory stays bounded.
+    After about ``most_nodes`` nodes a new set of stars begins, so memory stays
+    bounded.  Edges in a row that start at the same node are never parted.
     """
     up: dict[int, int] = {}
 
@@ -35,33 +34,39 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, tops = zip(*edges) if edges else ((), ())
         return pa.record_batch([pa.array(nodes, pa.int64()), pa.array(tops, pa.int64())], ["node", "top"])
 
+    before = None
     for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if a != before and len(up) > most_nodes:
+                yield stars()
+            before = a
             a, b = root(a), root(b)
             up[max(a, b)] = min(a, b)
-        if len(up) > _BATCH:
-            yield stars()
     yield stars()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, most_nodes: int = 1 << 20) -> DataFrame:
     """(node, component): the smallest node that each node of links (a, b) reaches.
 
-    Tasks contract the edges they hold to stars.  Then, until nothing changes,
-    the edges of each node meet in one task and are contracted again, and every
-    node moves on to where its top points.  Tops that very many nodes share are
-    looked up, not gathered.
+    Tasks contract the edges they hold to stars, about ``most_nodes`` nodes at a
+    time.  Then the edges of each node meet in one task and are contracted
+    again, and every node moves on to where its top points.  This ends when
+    each node has one edge and no top has a higher one.  Tops that very many
+    nodes share are looked up, not gathered.
     """
-    kind, before = "node long, top long", None
-    edges = links.select("a", "b").mapInArrow(_contract, kind)
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _contract(batches, most_nodes)
+
+    kind = "node long, top long"
+    edges = links.select("a", "b").mapInArrow(contract, kind)
     while True:
-        edges = saved(edges.repartition("node").mapInArrow(_contract, kind))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "top").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = saved(edges.repartition("node").sortWithinPartitions("node").mapInArrow(contract, kind))
+        nodes = edges.groupBy("node").agg(F.min("top").alias("higher"), F.count("*").alias("n"))
+        higher = nodes.select(F.col("node").alias("top"), "higher")
+        unsettled = nodes.where("n > 1").select("node").unionByName(edges.join(higher, "top", "left_semi").select("node"))
+        if unsettled.isEmpty():
             tops = edges.select(F.col("top").alias("node"), F.col("top").alias("component")).distinct()
             return edges.select("node", F.col("top").alias("component")).unionByName(tops)
-        before = now
-        higher = edges.groupBy("node").agg(F.min("top").alias("higher")).withColumnRenamed("node", "top")
         moved = edges.join(higher, "top", "left")
         # The edge from a top stays in the set, so every link is kept.
         edges = moved.select("node", F.coalesce("higher", "top").alias("top"))

@@ -5,6 +5,7 @@ whose names clash with names that the jobs use inside.
 """
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ import pytest
 from fleetgrid.llm.benchmarks import leaked_items, without_leaks
 from fleetgrid.llm.copies import mark_copies
 from fleetgrid.llm.credentials import scan_secrets
+from fleetgrid.llm.graphs import components
 from fleetgrid.llm.mixing import corpus_levels, mix_sources, split_budget
 from fleetgrid.llm.passages import drop_repeated_passages
 from fleetgrid.llm.shards import assign, level_shards, load_map, rebalance
@@ -103,6 +105,22 @@ def test_similar_documents_share_a_component(documents, length, percent):
     assert _sorted(similar_documents(documents, length, percent).collect()) == _sorted(expected)
 
 
+@pytest.mark.parametrize("most_nodes", [1, 8, 1 << 20])
+def test_components_are_whole_when_tasks_hold_few_nodes(spark, most_nodes):
+    dice = random.Random(5)
+    links = [(i, i + 1) for i in range(1000, 1060)] + [tuple(dice.sample(range(900), 2)) for _ in range(500)]
+    smallest = {x: x for link in links for x in link}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(smallest[a], smallest[b])
+            changed |= (smallest[a], smallest[b]) != (low, low)
+            smallest[a] = smallest[b] = low
+    found = components(spark.createDataFrame(links, "a long, b long").repartition(3), most_nodes).collect()
+    assert sorted(map(tuple, found)) == sorted(smallest.items())
+
+
 def test_one_similar_document_stays_with_all_columns(documents):
     kept = keep_one_of_each(documents)
     assert kept.columns == documents.columns
