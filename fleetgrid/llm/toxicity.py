@@ -1,11 +1,12 @@
 """Score the toxicity of texts whose words may be disguised.
 
 Writers disguise words by look-alike characters (1d10t), by spacing (i d i o t)
-and by repetition (idiooot).  Each suspicious token is read as a noisy channel:
-a lattice says which letters every character may stand for and at what cost,
-and the Viterbi algorithm finds the reading that is likeliest under a language
-model of characters.  The model is counted over all words of the corpus.  The
-restored words are then scored by a logistic regression on their beginnings.
+and by repetition (idioot).  Each token with a look-alike or a doubled letter is
+read as a noisy channel: a lattice says which letters every character may stand
+for and at what cost, and the Viterbi algorithm finds the reading that is
+likeliest under a language model of characters.  The model is counted over all
+words of the corpus.  The restored words are then scored by a logistic
+regression on their beginnings.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SWAP, DROP_LOOKALIKE, DROP_REPEAT, JOIN, PART = 1.0, 5.0, 1.5, 0.3, 1.5
 SYMBOLS = 28  # end of word, a to z, and one for every other letter
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
-REPEATED = re.compile(r"(.)\1\1")
+SPREAD = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")  # also by more than one space
+REPEATED = re.compile(r"(.)\1")
 EDGES = ".,;:?!\"'()[]{}<>#%&*"
+MARKS = "".join(c for c in EDGES if c not in LOOKALIKES)
+LETTERS_BEFORE, LETTERS_AFTER = re.compile(r"[!(*$]*\Z"), re.compile(r"[!(*$]*")
 _MEMO = 400_000
 
 
@@ -118,6 +122,18 @@ def restore(text: str, model: np.ndarray) -> list[str]:
     return "".join(reversed(out)).split()
 
 
+def readings(token: str) -> set[str]:
+    """The token without punctuation around it, and with what of that may stand for letters."""
+    bare = token.strip(EDGES)
+    bare = bare.rstrip("$") if bare.endswith("$$$") else bare
+    if not bare:
+        return {token.strip(MARKS)}
+    start = token.index(bare)
+    before = LETTERS_BEFORE.search(token[:start])[0]
+    after = LETTERS_AFTER.match(token[start + len(bare):])[0]
+    return {a + bare + b for a in ("", before[-1:], before) for b in ("", after[:1], after)}
+
+
 class Reader:
     """Turns texts into the features of their restored words: beginnings of 4 and of 6 letters."""
 
@@ -125,10 +141,12 @@ class Reader:
         self.model, self.known, self.memo = model, known, {}
 
     def _token(self, token: str) -> tuple[str, ...]:
-        bare = token.strip(EDGES)
-        bare = bare.rstrip("$") if bare.endswith("$$$") else bare
-        plain = bare.isalpha() and not REPEATED.search(bare)
-        words = [bare] if plain else restore(bare, self.model) if any(map(str.isalpha, bare)) else []
+        words = []
+        for text in [token] if token.isalpha() else readings(token):
+            if text.isalpha() and not REPEATED.search(text):
+                words.append(text)
+            elif any(c.isalpha() or c in LOOKALIKES for c in text):
+                words += restore(text, self.model)
         found = {w[:n] for w in words for n in (4, 6)}
         return tuple(found if self.known is None else found & self.known.keys())
 
@@ -137,7 +155,7 @@ class Reader:
         memo, found = self.memo, set()
         if len(memo) > _MEMO:
             memo.clear()
-        for token in {*text.split(), *SPACED.findall(text)}:
+        for token in {*text.split(), *SPACED.findall(text), *(" ".join(run.split()) for run in SPREAD.findall(text))}:
             got = memo.get(token)
             if got is None:
                 got = memo[token] = self._token(token)

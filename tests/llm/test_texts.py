@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fleetgrid.llm.tokens import count_section_tokens, join_fields
-from fleetgrid.llm.toxicity import character_model, held_out, restore, trained_scores
+from fleetgrid.llm.toxicity import Reader, character_model, held_out, restore, trained_scores
 from fleetgrid.llm.webpages import decode, extract_main_text, parse, train
 
 PLAIN = "the garden has an old gate and the river runs behind it where children play after school".split()
@@ -34,6 +34,16 @@ def test_disguised_words_are_restored(talk):
     assert restore("", model) == restore("...", model) == []
 
 
+def test_every_way_to_disguise_a_word_is_read(spark):
+    # Disguised words made up for the test: doubled, without letters, with look-alikes at the edges, widely spaced.
+    words = " ".join([*PLAIN, "school tree", *["idiot git"] * 20])
+    reader = Reader(character_model(spark.createDataFrame([(words,)], "text string")))
+    for disguised in ("idiiot", "!d10t", '"(!d10t)."', "i  d  i \n o  t", "such an !diot!!"):
+        assert "idiot" in reader.features(disguised), disguised
+    assert "git" in reader.features("917") and "git" in reader.features("a 917!")
+    assert reader.features("school") == {"scho", "school"} and reader.features("-- ... ") == set()
+
+
 def test_toxicity_holds_on_unseen_texts(spark, talk):
     odd = spark.createDataFrame([(1001, None), (1002, ""), (None, "what a m 0 r 0 n"), (1003, "gate " * 50_000)], "doc_id long, text string")
     documents = talk.drop("toxic").unionByName(odd, allowMissingColumns=True)
