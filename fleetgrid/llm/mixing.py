@@ -14,10 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.llm.common import read_documents
+from fleetgrid.llm.common import read_documents, saved
 
 BINS = 4096  # per leaf, of the order of its documents
-MOST_LEAVES = 100_000
+MOST_LEAVES = 100_000  # of a tree whose budgets are split on one machine
 LANGUAGE_WEIGHTS = {("en",): 5.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 1.0}
 
 
@@ -55,6 +55,40 @@ def split_budget(budget: float, tokens: Mapping[tuple, int], weights: Mapping[tu
     return budgets
 
 
+def split_large_budget(share: float, tokens: DataFrame, weights: Mapping[tuple, float], epochs: float) -> DataFrame:
+    """What ``split_budget`` gives, for trees of any size.
+
+    ``tokens`` has the levels from the top and then ``n``, the tokens of each
+    leaf; ``budget`` is added.  Siblings with room r and weight w get min(r, w * x),
+    where x is the largest of what is left, per weight, after each that runs short.
+    """
+    spark, names = tokens.sparkSession, [c for c in tokens.columns if c != "n"]
+    total = tokens.agg(F.sum("n")).first()[0] or 0
+    given = None
+    for depth in range(1, len(names) + 1):
+        path, above = names[:depth], names[:depth - 1]
+        nodes = tokens.groupBy(*path).agg((F.sum("n") * F.lit(float(epochs))).alias("room"))
+        nodes = nodes.join(given, above) if above else nodes.withColumn("amount", F.lit(float(min(share, epochs) * total)))
+        found = []
+        for length in range(depth, 0, -1):  # the longest ending that has a weight holds
+            rows = [(*end, float(w)) for end, w in weights.items() if len(end) == length]
+            if rows:
+                found.append(f"weight_{length}")
+                kind = ", ".join(f"{n} string" for n in path[-length:])
+                nodes = nodes.join(spark.createDataFrame(rows, f"{kind}, {found[-1]} double"), path[-length:], "left")
+        nodes = nodes.withColumn("weight", F.coalesce(*found, F.lit(1.0)))
+        nodes = nodes.withColumn("ratio", F.col("room") / F.greatest("weight", F.lit(1e-12)))
+        siblings = Window.partitionBy(*above)
+        before = siblings.orderBy("ratio", path[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        onwards = siblings.orderBy(F.desc("ratio"), F.desc(path[-1])).rowsBetween(Window.unboundedPreceding, 0)
+        nodes = (nodes.withColumn("left", F.col("amount") - F.coalesce(F.sum("room").over(before), F.lit(0.0)))
+                 .withColumn("open", F.sum("weight").over(onwards))
+                 .withColumn("each", F.max(F.when(F.col("open") > 0, F.col("left") / F.col("open"))).over(siblings)))
+        share_of = F.least("room", F.col("weight") * F.coalesce("each", F.lit(0.0)))
+        given = nodes.select(*path, share_of.alias("amount"))
+    return tokens.join(given.withColumnRenamed("amount", "budget"), names)
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -73,24 +107,29 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
     names = [f"mix_{name}" for name in levels]
     rows = documents.withColumns({f"mix_{k}": F.coalesce(c.cast("string"), F.lit("")) for k, c in levels.items()}
                                  | {"mix_tokens": word_count(F.col("text")) if tokens is None else tokens})
-    sizes = {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*names).agg(F.sum("mix_tokens")).take(MOST_LEAVES + 1)}
+    tokens_of = rows.groupBy(*names).agg(F.sum("mix_tokens").alias("n"))
+    sizes = {tuple(r)[:-1]: r[-1] for r in tokens_of.take(MOST_LEAVES + 1)}
     if len(sizes) > MOST_LEAVES:
-        raise ValueError(f"more than {MOST_LEAVES} leaves: use coarser levels")
-    budgets = split_budget(share * sum(sizes.values()), sizes, weights, epochs)
-    plan = [(*leaf, int(budgets[leaf] // max(n, 1)), float(budgets[leaf] - budgets[leaf] // max(n, 1) * n))
-            for leaf, n in sizes.items()]
-    kind = ", ".join(f"{n} string" for n in names)
-    leaves = spark.createDataFrame(plan, f"{kind}, mix_whole int, mix_rest double")
+        n = F.greatest("n", F.lit(1))
+        whole = F.floor(F.col("budget") / n)
+        leaves = saved(split_large_budget(share, saved(tokens_of), weights, epochs).select(
+            *names, whole.cast("int").alias("mix_whole"), (F.col("budget") - whole * n).alias("mix_rest")))
+    else:
+        budgets = split_budget(share * sum(sizes.values()), sizes, weights, epochs)
+        plan = [(*leaf, int(budgets[leaf] // max(n, 1)), float(budgets[leaf] - budgets[leaf] // max(n, 1) * n))
+                for leaf, n in sizes.items()]
+        kind = ", ".join(f"{n} string" for n in names)
+        leaves = F.broadcast(spark.createDataFrame(plan, f"{kind}, mix_whole int, mix_rest double"))
 
     order = F.xxhash64(F.lit(seed), "mix_whole", "doc_id")  # another order for each epoch
-    rows = (rows.join(F.broadcast(leaves), names)  # MOST_LEAVES rows at most
+    rows = (rows.join(leaves, names)
             .withColumn("mix_order", order)
             .withColumn("mix_bin", F.shiftright("mix_order", 52).cast("int") + BINS // 2))
     bins = rows.groupBy(*names, "mix_bin", "mix_rest").agg(F.sum("mix_tokens").alias("n"))
     upto = F.sum("n").over(Window.partitionBy(*names).orderBy("mix_bin"))
     cut = (bins.withColumn("upto", upto).where("upto > mix_rest").groupBy(*names)
            .agg(F.min(F.struct("mix_bin", (F.col("mix_rest") - F.col("upto") + F.col("n")).alias("room"))).alias("mix_cut")))
-    rows = rows.join(F.broadcast(cut), names, "left")
+    rows = rows.join(cut if len(sizes) > MOST_LEAVES else F.broadcast(cut), names, "left")
     edge = F.coalesce(F.col("mix_cut.mix_bin"), F.lit(BINS))
     # Only the bin in which the budget ends needs an order of rows.  The last document is in if half of it fits.
     within = Window.partitionBy(*names).orderBy("mix_order").rangeBetween(Window.unboundedPreceding, 0)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fleetgrid.llm import mixing
 from fleetgrid.llm.benchmarks import leaked_items, without_leaks
 from fleetgrid.llm.copies import mark_copies
 from fleetgrid.llm.credentials import scan_secrets
@@ -198,3 +199,14 @@ def test_mix_fills_its_budget(spark, documents):
         words[r.lang] += r.mix_tokens * r.mix_copies
     assert abs(words["en"] - 4000) < 20 and abs(words["de"] - 4000) < 20
     assert mix_sources(documents, corpus_levels(), {}, share=1.0, epochs=1).count() == len(_rows())
+
+
+def test_trees_too_large_for_one_machine_are_mixed_alike(spark, monkeypatch):
+    many = spark.range(3000).selectExpr("id doc_id", "repeat('word ', cast(id % 9 as int)) text", "substr('deenfr', 1 + 2 * cast(id % 3 as int), 2) lang",
+                                        "if(id % 50 = 0, null, concat('s', cast(sqrt(id) as int))) source")
+    for weights, share, epochs in (({("en",): 3.0, ("de", "s9"): 0.0, ("s7",): 0.3}, 0.7, 1.0), ({("de",): 9.0}, 1.6, 2.0)):
+        args = many, corpus_levels(), weights, share, epochs
+        with monkeypatch.context() as patch:
+            expected = {r.doc_id: r.mix_copies for r in mix_sources(*args).collect()}
+            patch.setattr(mixing, "MOST_LEAVES", 5)
+            assert {r.doc_id: r.mix_copies for r in mix_sources(*args).collect()} == expected
