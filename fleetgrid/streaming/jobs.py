@@ -478,7 +478,7 @@ def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
             "prev_json", F.to_json("prev_adjusted")).drop("prev_adjusted")
         now = assigned.where(F.col("batch_id").isNotNull()).select("msg_seq", F.lit(True).alias("now"))
         kept = known.join(now, "msg_seq", "left").withColumn("used", F.col("used") | F.coalesce("now", F.lit(False)))
-        r.write_state("actions", kept.where(~F.col("used") | (F.col("ts") >= a_wm)).drop("now"), b.batch_id)
+        r.write_state("actions", kept.where(~F.col("used") | (F.col("ts") >= b.late_before["actions"])).drop("now"), b.batch_id)
         emitted = ready_rows.select("file_name", "position")
         r.write_state("readings", readings.join(emitted, ["file_name", "position"], "left_anti")
                       .where(F.col("timestamp").isNotNull()), b.batch_id)

@@ -69,6 +69,8 @@ class Batch:
     watermarks: dict[str, object]   # per-topic watermark (timestamp literal) after this batch
     closing: bool = False
     runner: "Runner" = None
+    # Per topic, what a later batch takes as late is older than this; closing does not move it.
+    late_before: dict[str, object] = field(default_factory=dict)
 
     def topic(self, name: str) -> DataFrame:
         return self.rows.where(F.col("topic") == name).drop("topic")
@@ -160,13 +162,11 @@ class Runner:
         on_time = rows.where(~F.col("_late")).drop("_late", "max_ts")
         new_marks = (marks.unionByName(raw.groupBy("topic").agg(F.max("ts").alias("max_ts")))
                      .groupBy("topic").agg(F.max("max_ts").alias("max_ts")))
-        if closing:
-            wm = {t: F.lit(FAR_FUTURE).cast("timestamp") for t in self.topics}
-        else:
-            got = {r["topic"]: r["max_ts"] for r in new_marks.collect()}
-            wm = {t: (F.lit(got[t]).cast("timestamp") - delay) if got.get(t) is not None
-                  else F.lit(None).cast("timestamp") for t in self.topics}
-        out = self.handle(Batch(spark, batch_id, on_time, wm, closing, self))
+        got = {r["topic"]: r["max_ts"] for r in new_marks.collect()}
+        late_before = {t: (F.lit(got[t]).cast("timestamp") - delay) if got.get(t) is not None
+                       else F.lit(None).cast("timestamp") for t in self.topics}
+        wm = {t: F.lit(FAR_FUTURE).cast("timestamp") for t in self.topics} if closing else late_before
+        out = self.handle(Batch(spark, batch_id, on_time, wm, closing, self, late_before))
         if out is not None:
             self._append("output", out, batch_id)
         self.write_state("marks", new_marks, batch_id)

@@ -169,3 +169,27 @@ def test_ledger_takes_old_recordings_and_counts_redelivered_actions_once(spark):
         pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{feed}/{name}.parquet", index=False)
     found = jobs.stream_grid_ledger(spark, feed, files_per_batch=1).toPandas()
     assert_same_rows(found, grid_jobs.grid_operator_job(spark, src).toPandas(), ["file_name", "position"])
+
+
+def test_ledger_counts_actions_redelivered_to_a_later_run_once(spark):
+    """The stream is closed halfway and run again on the same folder, with all earlier actions a second time."""
+    from fleetgrid.plans import grid as grid_jobs
+    src, feed, out, whole = data_dir("sf0.001"), *(tempfile.mkdtemp(prefix="fleetgrid-") for _ in range(3))
+    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
+    run = actions["run_id"].mode()[0]
+    pmu, actions = pmu[pmu["run_id"] == run], actions[actions["run_id"] == run]
+    half = sorted(pmu["timestamp"].unique())[pmu["timestamp"].nunique() // 2]
+    early = actions["ts"] <= pd.Timestamp(half)
+    again = actions[early].assign(msg_seq=actions["msg_seq"] + 10 ** 9)
+    for folder in (feed, whole):
+        for name in ("inertia_hours", "grid_runs"):
+            pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{folder}/{name}.parquet", index=False)
+    parts = [(pmu[pmu["timestamp"] <= half], actions[early]),
+             (pmu[pmu["timestamp"] > half], pd.concat([again, actions[~early]]))]
+    for i, (readings, sent) in enumerate(parts):
+        readings.to_parquet(f"{feed}/pmu_history-{i}.parquet", index=False)
+        sent.to_parquet(f"{feed}/action_msgs-{i}.parquet", index=False)
+        found = jobs.stream_grid_ledger(spark, feed, out)
+    pmu.to_parquet(f"{whole}/pmu_history.parquet", index=False)
+    actions.to_parquet(f"{whole}/action_msgs.parquet", index=False)
+    assert_same_rows(found.toPandas(), grid_jobs.grid_operator_job(spark, whole).toPandas(), ["file_name", "position"])
