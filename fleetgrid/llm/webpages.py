@@ -202,7 +202,10 @@ def disguise(page: str, dice: random.Random) -> str:
 def train(pages: DataFrame, most_pages: int = 600) -> list[SimpleNamespace]:
     """Boosted trees learned from the ``most_pages`` pages that come first by a hash of their id.
 
-    They are fewer if over seven eighths of a large table's pages are null.
+    They are fewer if over seven eighths of a large table's pages are null.  If
+    none of them has semantic markup, the first that have it are taken from the
+    whole table.  If there are none either, it is an error, as trees that know
+    nothing would drop all text; only pages without any text need no trees.
     """
     spark = pages.sparkSession
     order = F.xxhash64("page_id")
@@ -224,15 +227,28 @@ def train(pages: DataFrame, most_pages: int = 600) -> list[SimpleNamespace]:
             yield pa.record_batch([pa.array(list(np.concatenate(x)), pa.list_(pa.float64())),
                                    pa.array(np.concatenate(y).astype(float))], ["x", "label"])
 
-    rows = sample.mapInArrow(examples, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
-    rows = rows.persist()
-    try:
-        if rows.select("label").distinct().count() < 2:
-            return []
-        model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=7).fit(rows)
-    finally:
-        rows.unpersist()
-    return [_flat(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights)]
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([labels(parse(h.as_py())) is not None for h in batch.column("html")], pa.bool_()))
+
+    def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(parse(h.as_py()).text) for h in batch.column("html")], pa.bool_()))
+
+    named = pages.where(F.lower("html").rlike("article|<main")).select("page_id", "html")
+    for chosen in (sample, named.mapInArrow(marked, named.schema).orderBy(order).limit(most_pages)):
+        rows = chosen.mapInArrow(examples, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
+        rows = rows.persist()
+        try:
+            if rows.select("label").distinct().count() == 2:
+                model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=7).fit(rows)
+                return [_flat(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights)]
+        finally:
+            rows.unpersist()
+    filled = pages.where("html is not null").select("html")
+    if not filled.mapInArrow(readable, filled.schema).isEmpty():
+        raise ValueError("no page has <article>, <main> or an attribute with the word article to learn main texts from")
+    return []
 
 
 def _flat(root, weight: float) -> SimpleNamespace:

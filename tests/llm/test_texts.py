@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgrid.llm.tokens import count_section_tokens, join_fields
 from fleetgrid.llm.toxicity import Reader, character_model, held_out, restore, trained_scores
@@ -68,6 +69,17 @@ def test_main_text_of_pages(spark):
     assert found[60].text == found[61].text == ""
 
 
+def test_markup_to_learn_from_is_looked_for_in_all_pages(spark):
+    ids = spark.range(12).withColumnRenamed("id", "page_id")
+    first = ids.orderBy(F.xxhash64("page_id")).first().page_id
+    rows = [(i, "<p>plain</p>" if i == first else _page(i)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    assert train(pages, most_pages=1)
+    with pytest.raises(ValueError, match="no page has <article>"):
+        train(pages.where(F.col("page_id") == first))
+    assert train(spark.createDataFrame([(1, None), (2, ""), (3, "<p>")], pages.schema)) == []
+
+
 def test_nothing_is_kept_below_a_dropped_node():
     parent = [-1, 0, 1, 1, 0, 4]
     assert decode(parent, np.array([0.0, -1.0, 3.0, -2.0, -5.0, 4.0])) == [True, True, True, False, False, False]
