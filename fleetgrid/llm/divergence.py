@@ -13,7 +13,6 @@ are exact and depend on no order.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,43 +20,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.llm.common import read_documents, saved
+from fleetgrid.llm.common import read_documents, saved, slices
+from fleetgrid.llm.words import column_bytes
 
 # Bytes that end a word become spaces, A-Z become small; what isn't ASCII is part of words.
 FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
-_MOST_COUNTERS = 1 << 19
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The row of every word, and the words."""
+    data, offsets = column_bytes(texts)
+    folded = np.frombuffer(FOLD, np.uint8)[data]
+    split = pa.compute.ascii_split_whitespace(pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(folded)))
+    row, words = pa.compute.list_parent_indices(split), split.flatten()
+    real = pa.compute.greater(pa.compute.binary_length(words), 0)
+    return np.asarray(row.filter(real)), words.filter(real).dictionary_encode()
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each term and documents with it, by language and source.
 
     A row without a term stands for the group itself.
     """
-    counts, docs = Counter(), Counter()
-
-    def rows() -> pa.RecordBatch:
-        keys = list(counts)
-        lang, source, term = zip(*keys)
-        return pa.record_batch(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-             pa.array([counts[k] for k in keys], pa.int64()), pa.array([docs[k] for k in keys], pa.int64())],
+    for batch in slices(batches, most_bytes=32 << 20):
+        row, words = _words(batch.column("text"))
+        groups = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
+        names = {}
+        group = np.array([names.setdefault((g["lang"], g["source"]), len(names)) for g in groups.to_pylist()], np.int64)
+        wide = len(words.dictionary) + 1  # the last column stands for the group
+        in_row, times = np.unique(row * wide + np.asarray(words.indices), return_counts=True)
+        cell = np.concatenate([group[in_row // wide] * wide + in_row % wide, np.arange(1, len(names) + 1) * wide - 1])
+        cells, place = np.unique(cell, return_inverse=True)
+        docs = np.ones(len(cell), np.int64)
+        docs[len(in_row):] = 0
+        n = np.concatenate([times, np.zeros(len(names), np.int64)])
+        lang, source = (pa.array(c, pa.string()).take(pa.array(cells // wide)) for c in zip(*names))
+        term = np.where(cells % wide == wide - 1, -1, cells % wide)
+        yield pa.record_batch(
+            [lang, source, words.dictionary.take(pa.array(term, mask=term < 0)).cast(pa.string()),
+             *(pa.array(np.bincount(place, w, len(cells)).astype(np.int64)) for w in (n, docs))],
             ["lang", "source", "term", "n", "docs"])
 
-    for batch in batches:
-        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
-            group = lang.as_py(), source.as_py()
-            counts[*group, None] += 0
-            for term, n in Counter(text.as_buffer().to_pybytes().translate(FOLD).split()).items():
-                counts[*group, term] += n
-                docs[*group, term] += 1
-            if len(counts) > _MOST_COUNTERS:
-                yield rows()
-                counts.clear()
-                docs.clear()
-    if counts:
-        yield rows()
-
 
 def _divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
