@@ -51,11 +51,11 @@ def fleet_responses(responses: DataFrame, fleet: DataFrame) -> DataFrame:
 def current_responses(responses: DataFrame, requests: DataFrame,
                       bucket_seconds: int = BATTERY_BUCKET_SECONDS) -> DataFrame:
     """Each response joined to its request, flagged stale unless it answers the
-    battery's latest request at the response time.
+    latest request of the battery it is addressed to.
 
     The latest request at time t is the one with the greatest (ts, msg_seq) at
     or before t.  So a response at t answers the latest request exactly when
-    its request was sent at or before t and the battery's next request, in
+    its request came from the same battery at or before t, and the battery's next request, in
     (ts, msg_seq) order, was sent after t or not at all.  The next request
     comes from a bucketed scan over each battery's requests, so a battery
     sending a large share of all requests is spread over its time buckets.
@@ -70,11 +70,11 @@ def current_responses(responses: DataFrame, requests: DataFrame,
     resp = responses.select("request_id", F.col("battery_id").alias("resp_battery_id"), "ts",
                             "response_type", F.col("msg_seq").alias("resp_seq"))
     joined = resp.join(req, "request_id", "inner")
-    current = (F.col("req_ts") <= F.col("ts")) & (
+    current = (F.col("resp_battery_id") == F.col("battery_id")) & (F.col("req_ts") <= F.col("ts")) & (
         F.col("next_req_ts").isNull() | (F.col("next_req_ts") > F.col("ts")))
     stale = ~F.coalesce(current, F.lit(False))
-    return joined.select("request_id", "battery_id", "run_id", "ts", "response_type", "request_type",
-                         stale.alias("is_stale"), "resp_battery_id", "resp_seq")
+    return joined.select("request_id", F.col("resp_battery_id").alias("battery_id"), "run_id", "ts", "response_type",
+                         "request_type", stale.alias("is_stale"), "resp_seq")
 
 
 def granted_actions(current: DataFrame, runs: DataFrame) -> DataFrame:

@@ -368,7 +368,7 @@ WHERE battery_id IN (SELECT battery_id FROM battery_fleet)"""
 
 CURRENT_ROWS_SQL = _DECODED + """,
 j AS (
-  SELECT s.request_id, q.battery_id, q.run_id, s.ts, s.response_type, q.request_type
+  SELECT s.request_id, s.battery_id, q.run_id, s.ts, s.response_type, q.request_type
   FROM responses s JOIN requests q ON q.request_id = s.request_id
 ), lq AS (
   SELECT battery_id, ts, request_id AS latest_id FROM requests

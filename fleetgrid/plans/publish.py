@@ -36,6 +36,11 @@ def frequency_points(sysfreq: DataFrame) -> DataFrame:
         F.create_map(F.lit("frequency"), F.col("frequency")).alias("fields"))
 
 
+def frequency_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The system frequency series of all runs; ``state.append_points`` stores it beside the other series."""
+    return frequency_points(common.sysfreq(spark, data_dir))
+
+
 def publish_decisions(spark: SparkSession, data_dir: str, out_dir: str, version: int) -> None:
     """Decide all requests that have no response yet and write the coordinator's outputs.
 

@@ -1,4 +1,4 @@
-"""Continuous jobs: each defines how one micro-batch updates state and emits rows.
+"""Continuous jobs with tables as state: each defines how one micro-batch updates them and emits rows.
 
 Every job emits a row once, when it can no longer change: when the watermark
 of the topics it depends on has passed the row's time.  The watermark of a
@@ -21,106 +21,19 @@ from fleetgrid.plans.state import REGISTER_SCHEMA, merge_register
 from fleetgrid.sources import tables
 from fleetgrid.streaming.runner import Batch, Runner
 
-REQUEST_STATE = "request_id string, battery_id string, request_type string, run_id bigint, ts timestamp, msg_seq bigint"
-RESPONSE_STATE = ("request_id string, battery_id string, response_type string, original_request_type string, "
-                  "run_id bigint, ts timestamp, msg_seq bigint")
 ACTION_STATE = "msg_seq bigint, battery_id string, action_type string, run_id bigint, ts timestamp, action_id string"
 FREQ_STATE = "msg_seq bigint, run_id bigint, n_readings int, frequency double, sys_ts timestamp"
 
 DECISION_SCHEMA = ("request_id string, battery_id string, run_id bigint, ts timestamp, request_type string, "
                    "frequency_hz double, response_type string")
-RESPONSE_COUNTS_SCHEMA = ("run_id bigint, window_start timestamp, window_end timestamp, approved_charge bigint, "
-                          "denied_charge bigint, approved_discharge bigint, denied_discharge bigint, total bigint")
-ACTION_COUNTS_SCHEMA = ("run_id bigint, window_start timestamp, window_end timestamp, charge_actions bigint, "
-                        "discharge_actions bigint")
-LATENCY_SCHEMA = "request_id string, battery_id string, run_id bigint, ts timestamp, latency_ms bigint"
 
 
 def _first_per_id(rows: DataFrame, cols: list[str]) -> DataFrame:
     return messages.first_per_id(rows, "request_id", [c for c in cols if c not in ("request_id", "ts", "msg_seq")])
 
 
-def _window_end(ts: str) -> F.Column:
-    return F.window(ts, SUMMARY_WINDOW)["end"]
-
-
-# -- 5-second summaries -----------------------------------------------------
-
-def response_summary_step(b: Batch) -> DataFrame:
-    """Count responses per run and 5-second window once the watermark passes the window end.
-
-    Pending state holds the first copy of each response not yet counted;
-    ``emitted`` remembers counted request ids so a later copy is not counted
-    again.
-    """
-    r = b.runner
-    new = messages.valid(messages.classify_responses(b.topic("responses"))).select(
-        *[c.split(" ")[0] for c in RESPONSE_STATE.split(", ")])
-    pending = r.read_state("pending", RESPONSE_STATE, b.batch_id)
-    emitted = r.read_all("emitted", "request_id string", b.batch_id)
-    cols = [c.split(" ")[0] for c in RESPONSE_STATE.split(", ")]
-    merged = _first_per_id(pending.unionByName(new), cols).join(emitted, "request_id", "left_anti")
-    final = merged.where(_window_end("ts") <= b.watermarks["responses"])
-    r.write_state("pending", merged.join(final.select("request_id"), "request_id", "left_anti"), b.batch_id)
-    r.append_state("emitted", final.select("request_id"), b.batch_id)
-    return coordination.response_counts(final)
-
-
-def action_summary_step(b: Batch) -> DataFrame:
-    """Count actions per run and 5-second window once the watermark passes the window end.
-
-    Copies of an action share its time, so a copy of a counted action is
-    always late and needs no remembered ids.
-    """
-    r = b.runner
-    cols = [c.split(" ")[0] for c in ACTION_STATE.split(", ")]
-    new_rows = messages.valid(messages.classify_actions(b.topic("actions")))
-    new = messages.first_per_content(new_rows, ["battery_id", "action_type", "action_id"])
-    pending = r.read_state("pending", ACTION_STATE + ", value string", b.batch_id)
-    merged = (pending.unionByName(new.select(*cols, "value"))
-              .groupBy("run_id", "ts", "value").agg(F.min("msg_seq").alias("msg_seq"),
-                                                    *[F.any_value(c).alias(c) for c in
-                                                      ("battery_id", "action_type", "action_id")]))
-    final = merged.where(_window_end("ts") <= b.watermarks["actions"])
-    r.write_state("pending", merged.where(_window_end("ts") > b.watermarks["actions"]), b.batch_id)
-    return coordination.action_counts(final)
-
-
 # -- coordinator ------------------------------------------------------------
 
-def coordinator_step(runs: DataFrame, reading_delay: str = "1 minute"):
-    """Decide requests once no frequency batch at or before them can still arrive.
-
-    A request is final when its time is before both the request watermark
-    (no earlier copy can come) and the frequency watermark minus
-    ``reading_delay`` (the longest a reading may wait before it is
-    published).  Frequency state keeps, per run, every batch at or after the
-    decision threshold plus the latest one before it.
-    """
-    def step(b: Batch) -> DataFrame:
-        r = b.runner
-        delay = F.expr(f"INTERVAL {reading_delay}")
-        req_wm, f_wm = b.watermarks["requests"], b.watermarks["frequency"]
-        threshold = F.when(req_wm.isNotNull() & f_wm.isNotNull(), F.least(req_wm, f_wm - delay))
-        if b.closing:
-            threshold = b.watermarks["requests"]
-        new_f = coordination.non_empty(coordination.system_frequency(
-            messages.decode_frequency(b.topic("frequency"))))
-        freq = r.read_state("freq", FREQ_STATE, b.batch_id).unionByName(new_f)
-        cols = [c.split(" ")[0] for c in REQUEST_STATE.split(", ")]
-        new_r = messages.decode_requests(b.topic("requests")).select(*cols)
-        pending = _first_per_id(r.read_state("pending", REQUEST_STATE, b.batch_id).unionByName(new_r), cols)
-        ready = pending.where(F.col("ts") < threshold)
-        decided = coordination.coordinate(ready, freq, runs)
-        r.write_state("pending", pending.where(~(F.col("ts") < threshold) | threshold.isNull()), b.batch_id)
-        before = freq.where(F.col("sys_ts") < threshold)
-        keep_last = before.groupBy("run_id").agg(F.max_by(F.struct(*freq.columns), F.struct("sys_ts", "msg_seq"))
-                                                 .alias("s")).select("s.*")
-        r.write_state("freq", freq.where(~(F.col("sys_ts") < threshold) | threshold.isNull())
-                      .unionByName(keep_last), b.batch_id)
-        return decided
-    return step
-
 
 def immediate_coordinator_step(runs: DataFrame):
     """Answer each new request at once from the latest frequency seen so far.
@@ -149,41 +62,6 @@ def immediate_coordinator_step(runs: DataFrame):
     return step
 
 
-# -- latency ------------------------------------------------------------------
-
-def latency_step(max_wait: str = "30 minutes"):
-    """Report each request's latency once its first answer is known, or
-    ``max_wait`` after it was sent when no answer came in time.
-
-    Requests and their answers are evicted from state once reported.
-    """
-    def step(b: Batch) -> DataFrame:
-        r = b.runner
-        wait = F.expr(f"INTERVAL {max_wait}")
-        rcols = [c.split(" ")[0] for c in REQUEST_STATE.split(", ")]
-        scols = [c.split(" ")[0] for c in RESPONSE_STATE.split(", ")]
-        reqs = _first_per_id(r.read_state("requests", REQUEST_STATE, b.batch_id).unionByName(
-            messages.decode_requests(b.topic("requests")).select(*rcols)), rcols)
-        resps = _first_per_id(r.read_state("responses", RESPONSE_STATE, b.batch_id).unionByName(
-            messages.decode_responses(b.topic("responses")).select(*scols)), scols)
-        req_wm, resp_wm = b.watermarks["requests"], b.watermarks["responses"]
-        j = reqs.join(resps.select("request_id", F.col("ts").alias("resp_ts")), "request_id", "left")
-        in_time = F.col("resp_ts").isNotNull() & (F.col("resp_ts") <= F.col("ts") + wait)
-        req_final = F.coalesce(F.col("ts") < req_wm, F.lit(False))
-        answer_final = in_time & F.coalesce(F.col("resp_ts") < resp_wm, F.lit(False))
-        wait_over = F.coalesce(F.col("ts") + wait < resp_wm, F.lit(False))
-        ready = j.where(req_final & (answer_final | wait_over)) if not b.closing else j
-        out = ready.select(
-            "request_id", "battery_id", "run_id",
-            F.when(in_time, F.col("resp_ts")).otherwise(F.col("ts") + wait).alias("ts"),
-            F.when(in_time, F.expr("(unix_micros(resp_ts) - unix_micros(ts)) div 1000")).alias("latency_ms"))
-        done = ready.select("request_id")
-        r.write_state("requests", reqs.join(done, "request_id", "left_anti"), b.batch_id)
-        r.write_state("responses", resps.join(done, "request_id", "left_anti"), b.batch_id)
-        return out
-    return step
-
-
 # -- topic landing ------------------------------------------------------------
 
 _KEYS = {"frequency": ["run_id", "ts", "_h"], "requests": ["request_id"], "responses": ["request_id"],
@@ -254,31 +132,6 @@ def _runner(spark: SparkSession, name: str, topics: dict[str, str], step, out_di
     return Runner(spark, name, topics, step, out_dir=out_dir, lateness=lateness, output_schema=schema)
 
 
-def stream_response_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Continuous 5-second response counts per run, each window emitted once."""
-    run = _runner(spark, "response-summary", {"responses": "response_msgs"}, response_summary_step,
-                  out_dir, "10 minutes", RESPONSE_COUNTS_SCHEMA)
-    return run.run(data_dir, files_per_batch).output()
-
-
-def stream_action_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          files_per_batch: int | None = None) -> DataFrame:
-    """Continuous 5-second action counts per run, each window emitted once."""
-    run = _runner(spark, "action-summary", {"actions": "action_msgs"}, action_summary_step,
-                  out_dir, "10 minutes", ACTION_COUNTS_SCHEMA)
-    return run.run(data_dir, files_per_batch).output()
-
-
-def stream_coordinator(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Continuous event-time coordinator: each request decided once, never revised."""
-    runs = tables.run_settings(tables.read_runs(spark, data_dir))
-    run = _runner(spark, "coordinator", {"frequency": "freq_msgs", "requests": "request_msgs"},
-                  coordinator_step(runs), out_dir, "10 minutes", DECISION_SCHEMA)
-    return run.run(data_dir, files_per_batch).output()
-
-
 def stream_coordinator_immediate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Low-latency coordinator answering from the latest frequency seen so far."""
@@ -288,14 +141,6 @@ def stream_coordinator_immediate(spark: SparkSession, data_dir: str, out_dir: st
     return run.run(data_dir, files_per_batch).output()
 
 
-def stream_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   files_per_batch: int | None = None) -> DataFrame:
-    """Continuous request latency with a 30-minute wait for the answer."""
-    run = _runner(spark, "latency", {"requests": "request_msgs", "responses": "response_msgs"},
-                  latency_step(), out_dir, "10 minutes", LATENCY_SCHEMA)
-    return run.run(data_dir, files_per_batch).output()
-
-
 def stream_topic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Continuous landing of the four topics; returns counts per topic and run."""
@@ -351,65 +196,6 @@ def stream_processing_time_summary(spark: SparkSession, data_dir: str, out_dir:
           ("approved_charge", "denied_charge", "approved_discharge", "denied_discharge", "total")])
 
 
-# -- battery side -------------------------------------------------------------
-
-BATTERY_ACTION_SCHEMA = ("request_id string, battery_id string, run_id bigint, action_ts timestamp, "
-                         "action_type string, soc_after double")
-
-
-def battery_state_step(fleet_rows: DataFrame, runs: DataFrame):
-    """Judge own-fleet responses once no earlier request or copy can arrive,
-    act on current grants one packet later, and carry each battery's
-    cumulative kWh in state so its state of charge continues across batches.
-
-    All requests are kept (staleness and the request lookup need them);
-    responses wait until both watermarks pass their time.
-    """
-    own = fleet_rows.select("battery_id").distinct()
-
-    def step(b: Batch) -> DataFrame:
-        r = b.runner
-        rcols = [c.split(" ")[0] for c in REQUEST_STATE.split(", ")]
-        scols = [c.split(" ")[0] for c in RESPONSE_STATE.split(", ")]
-        new_req = messages.decode_requests(b.topic("requests")).select(*rcols)
-        reqs = _first_per_id(r.read_all("requests", REQUEST_STATE, b.batch_id).unionByName(new_req), rcols)
-        new_resp = fleet.fleet_responses(messages.decode_responses(b.topic("responses")), own).select(*scols)
-        judged_ids = r.read_all("judged", "request_id string", b.batch_id)
-        pending = _first_per_id(r.read_state("pending", RESPONSE_STATE, b.batch_id).unionByName(new_resp), scols) \
-            .join(judged_ids, "request_id", "left_anti")
-        req_wm, resp_wm = b.watermarks["requests"], b.watermarks["responses"]
-        threshold = F.when(req_wm.isNotNull() & resp_wm.isNotNull(), F.least(req_wm, resp_wm))
-        ready = pending if b.closing else pending.where(F.col("ts") < threshold)
-        cur = fleet.current_responses(ready, reqs)
-        acts = fleet.granted_actions(cur, runs).withColumn("battery_kwh", fleet.battery_kwh(
-            F.col("action_type"), F.col("packet_power_w"), F.col("packet_time_s")))
-        carried = r.read_state("soc", "battery_id string, cum_kwh double", b.batch_id)
-        soc = fleet.state_of_charge(acts, fleet_rows, "action_ts", ["request_id"])
-        soc = soc.join(carried, "battery_id", "left").withColumn(
-            "soc_after", F.col("soc_after") + F.coalesce(F.col("cum_kwh"), F.lit(0.0)) / F.col("capacity_kwh"))
-        out = soc.select("request_id", "battery_id", "run_id", "action_ts", "action_type", "soc_after")
-        totals = acts.groupBy("battery_id").agg(F.sum("battery_kwh").alias("_add"))
-        new_carried = carried.join(totals, "battery_id", "full_outer").select(
-            "battery_id", (F.coalesce("cum_kwh", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0))).alias("cum_kwh"))
-        r.append_state("requests", new_req, b.batch_id)
-        r.append_state("judged", ready.select("request_id"), b.batch_id)
-        r.write_state("pending", pending.join(ready.select("request_id"), "request_id", "left_anti"), b.batch_id)
-        r.write_state("soc", new_carried, b.batch_id)
-        r.append_table("wire_actions", messages.encode_actions(acts), b.batch_id)
-        return out
-    return step
-
-
-def stream_battery_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Continuous battery side: own-fleet responses -> current grants -> actions -> SoC."""
-    fleet_rows = tables.read_fleet(spark, data_dir)
-    runs = tables.run_settings(tables.read_runs(spark, data_dir))
-    run = _runner(spark, "battery-state", {"requests": "request_msgs", "responses": "response_msgs"},
-                  battery_state_step(fleet_rows, runs), out_dir, "10 minutes", BATTERY_ACTION_SCHEMA)
-    return run.run(data_dir, files_per_batch).output()
-
-
 # -- grid operator ------------------------------------------------------------
 
 PMU_SCHEMA = ("run_id bigint, file_name string, position bigint, timestamp string, location string, "
@@ -469,7 +255,7 @@ def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
         rows = grid.tick_readings(ticks).join(
             with_h.select("run_id", "batch_id", "net_packets", "inertia_gws", "packet_gws", "f0"),
             ["run_id", "batch_id"]).withColumn("f0", F.coalesce("f0", F.lit(NOMINAL_HZ)))
-        led = grid.grid_ledger(rows, state.select("run_id", "carried_packets", "prev_adjusted")).cache()
+        led = b.keep(grid.grid_ledger(rows, state.select("run_id", "carried_packets", "prev_adjusted")))
         out = led.select("file_name", "position", "run_id", "tick_time", "location", "frequency",
                          "adjusted_hz", "energy_gws", "crossed")
         last = grid.ledger_state(led).join(led.groupBy("run_id").agg(F.max("batch_id").alias("last_batch")),

@@ -71,6 +71,12 @@ class Batch:
     runner: "Runner" = None
     # Per topic, what a later batch takes as late is older than this; closing does not move it.
     late_before: dict[str, object] = field(default_factory=dict)
+    kept: list[DataFrame] = field(default_factory=list)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Cache a frame until the micro-batch is done."""
+        self.kept.append(frame.cache())
+        return self.kept[-1]
 
     def topic(self, name: str) -> DataFrame:
         return self.rows.where(F.col("topic") == name).drop("topic")
@@ -166,11 +172,13 @@ class Runner:
         late_before = {t: (F.lit(got[t]).cast("timestamp") - delay) if got.get(t) is not None
                        else F.lit(None).cast("timestamp") for t in self.topics}
         wm = {t: F.lit(FAR_FUTURE).cast("timestamp") for t in self.topics} if closing else late_before
-        out = self.handle(Batch(spark, batch_id, on_time, wm, closing, self, late_before))
+        batch = Batch(spark, batch_id, on_time, wm, closing, self, late_before)
+        out = self.handle(batch)
         if out is not None:
             self._append("output", out, batch_id)
         self.write_state("marks", new_marks, batch_id)
-        rows.unpersist()
+        for frame in (rows, *batch.kept):
+            frame.unpersist()
         self._last_batch = max(self._last_batch, batch_id)
 
     # -- driving the stream ------------------------------------------------

@@ -6,11 +6,9 @@ import tempfile
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
-from fleetgrid.operators import fleet, messages
-from fleetgrid.plans import common, coordinator, ingest
+from fleetgrid.plans import ingest
 from fleetgrid.streaming import jobs
 from fleetgrid.streaming.runner import Runner
 from tests.conftest import assert_same_rows, data_dir
@@ -55,46 +53,6 @@ def _run_in_two_parts(spark, name, topics, step, tables, schema, parts=4):
     return src, runner
 
 
-def test_coordinator_stream_equals_batch(spark):
-    runs = common.runs(spark, data_dir("sf0.001"))
-    tables = ["freq_msgs", "request_msgs"]
-    src, runner = _run_in_two_parts(spark, "coordinator", {"frequency": "freq_msgs", "requests": "request_msgs"},
-                                    jobs.coordinator_step(runs), tables, jobs.DECISION_SCHEMA)
-    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
-    _undropped(spark, src, kept, runner, tables)
-    actual = runner.output().toPandas()
-    expected = coordinator.coordinator_job(spark, kept).toPandas()
-    assert_same_rows(actual, expected, ["request_id"])
-
-
-def test_response_summary_stream_equals_batch(spark):
-    tables = ["response_msgs"]
-    src, runner = _run_in_two_parts(spark, "response-summary", {"responses": "response_msgs"},
-                                    jobs.response_summary_step, tables, jobs.RESPONSE_COUNTS_SCHEMA)
-    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
-    _undropped(spark, src, kept, runner, tables)
-    actual = runner.output().toPandas()
-    expected = coordinator.response_window_counts(spark, kept).toPandas()
-    assert_same_rows(actual, expected, ["run_id", "window_start"])
-
-
-def test_latency_stream_equals_batch(spark):
-    tables = ["request_msgs", "response_msgs"]
-    src, runner = _run_in_two_parts(spark, "latency", {"requests": "request_msgs", "responses": "response_msgs"},
-                                    jobs.latency_step(), tables, jobs.LATENCY_SCHEMA)
-    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
-    _undropped(spark, src, kept, runner, tables)
-    reqs = common.requests(spark, kept)
-    resps = common.responses(spark, kept).select("request_id", F.col("ts").alias("resp_ts"))
-    wait = F.expr("INTERVAL 30 minutes")
-    j = reqs.join(resps, "request_id", "left")
-    ok = F.col("resp_ts").isNotNull() & (F.col("resp_ts") <= F.col("ts") + wait)
-    expected = j.select("request_id", "battery_id", "run_id",
-                        F.when(ok, F.col("resp_ts")).otherwise(F.col("ts") + wait).alias("ts"),
-                        F.when(ok, F.expr("(unix_micros(resp_ts) - unix_micros(ts)) div 1000")).alias("latency_ms"))
-    assert_same_rows(runner.output().toPandas(), expected.toPandas(), ["request_id"])
-
-
 def test_ingest_stream_counts_equal_batch(spark):
     tables = list(TOPIC_TABLES.values())
     src, runner = _run_in_two_parts(spark, "topic-ingest", TOPIC_TABLES, jobs.ingest_step, tables,
@@ -104,30 +62,6 @@ def test_ingest_stream_counts_equal_batch(spark):
     assert_same_rows(actual, expected, ["topic", "run_id"])
 
 
-def test_dropped_messages_are_late(spark):
-    tables = ["response_msgs"]
-    _, runner = _run_in_two_parts(spark, "response-summary", {"responses": "response_msgs"},
-                                  jobs.response_summary_step, tables, jobs.RESPONSE_COUNTS_SCHEMA)
-    dropped = runner.dropped().toPandas()
-    assert set(dropped["topic"]) <= {"responses"}
-
-
-def test_battery_state_stream_equals_batch(spark):
-    from fleetgrid.plans import fleet as fleet_jobs
-    from fleetgrid.sources import tables
-    src = data_dir("sf0.001")
-    fl = tables.read_fleet(spark, src)
-    runs = common.runs(spark, src)
-    tables_used = ["request_msgs", "response_msgs"]
-    src, runner = _run_in_two_parts(spark, "battery-state", {"requests": "request_msgs", "responses": "response_msgs"},
-                                    jobs.battery_state_step(fl, runs), tables_used, jobs.BATTERY_ACTION_SCHEMA)
-    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
-    _undropped(spark, src, kept, runner, tables_used)
-    spark.read.parquet(f"{src}/battery_fleet.parquet").write.mode("overwrite").parquet(f"{kept}/battery_fleet.parquet")
-    expected = fleet_jobs.battery_fleet_job(spark, kept).toPandas()
-    assert_same_rows(runner.output().toPandas(), expected, ["request_id"])
-
-
 def test_grid_ledger_stream_equals_batch(spark):
     from fleetgrid.plans import grid as grid_jobs
     from fleetgrid.sources import tables
@@ -147,13 +81,6 @@ def test_grid_ledger_stream_equals_batch(spark):
     assert_same_rows(runner.output().toPandas(), expected, ["file_name", "position"])
 
 
-def test_a_second_run_without_input_adds_nothing(spark):
-    out = tempfile.mkdtemp(prefix="fleetgrid-out-")
-    first = jobs.stream_action_summary(spark, data_dir("sf0.001"), out).toPandas()
-    again = jobs.stream_action_summary(spark, data_dir("sf0.001"), out).toPandas()
-    assert_same_rows(again, first, ["run_id", "window_start"])
-
-
 def test_ledger_takes_old_recordings_and_counts_redelivered_actions_once(spark):
     """Half of the runs' recordings arrive after the others have ended, and all actions a second time."""
     from fleetgrid.plans import grid as grid_jobs
