@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,9 @@ from fleetgrid.llm.common import read_documents
 
 # How text is cut before it is encoded: the pattern that byte-level vocabularies of this kind were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of this length is a piece of its own, but for the last character if text follows; the pattern
+# would find the same, but its search gives up on very long runs.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _SPAN = "array<struct<start:long,end:long,tokens:double>>"
 
 
@@ -47,6 +51,23 @@ def allocate(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
     return (np.searchsorted(bounds[:-1], ends) - np.searchsorted(bounds[:-1], starts)).astype(float)
 
 
+class Encoder:
+    """Encodes whole texts with a vocabulary of token ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.cut, self.whole = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                for pattern in (PATTERN, r"(?s:.+)"))
+
+    def encode(self, text: str) -> np.ndarray:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += [self.cut.encode_to_numpy(text[at:space.start()], disallowed_special=()),
+                    self.whole.encode_to_numpy(text[space.start():end], disallowed_special=())]
+            at = end
+        return np.concatenate([*ids, self.cut.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def count_section_tokens(documents: DataFrame, vocabulary: str, sections: str | None = None,
                          rule: str = "first") -> DataFrame:
     """One row per row of ``documents``: doc_id, n_tokens and each section's span and tokens.
@@ -64,7 +85,7 @@ def count_section_tokens(documents: DataFrame, vocabulary: str, sections: str |
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         size = np.zeros(max(shared.value.values()) + 1, np.int64)
         size[list(shared.value.values())] = [len(token) for token in shared.value]
         for batch in batches:
@@ -72,7 +93,7 @@ def count_section_tokens(documents: DataFrame, vocabulary: str, sections: str |
             given = batch.column("sections").to_pylist() if sections else None
             for i, text in enumerate(batch.column("text").to_pylist()):
                 data = np.frombuffer((text or "").encode(), np.uint8)
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = encoder.encode(text or "")
                 bounds = np.concatenate(([0], np.cumsum(size[ids])))
                 first_bytes = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of each character
                 if sections:
