@@ -21,8 +21,9 @@ SHARDS = 40
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from ``labels``, does not call toxic."""
-    scored = toxicity.trained_scores(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return scored.where("score < 0.5").select(*docs.columns)
+    name = f"toxicity-{uuid.uuid4().hex}"  # documents may have a score of their own
+    scored = toxicity.trained_scores(docs, spark.read.parquet(table_path(sf_dir, "labels")), name)
+    return scored.where(F.col(f"`{name}`") < 0.5).select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard; the slot map is stored beside the checkpoints."""
+    """Documents with their shard; the slot map is stored beside the checkpoints.
+
+    Columns of the documents whose names the sharding uses come back as ``document_<name>``.
+    """
+    docs = docs.withColumnsRenamed({c: f"document_{c}" for c in docs.columns if c.lower() in shards.TAKEN})
     map_path = scratch_path(spark, f"shard-map-{uuid.uuid4().hex}")
     return shards.level_shards(docs, SHARDS, keep=tuple(docs.columns), map_path=map_path).withColumn("map_path", F.lit(map_path))
 

@@ -18,6 +18,8 @@ from fleetgrid.llm.common import read_documents
 SLOTS = 16384
 ROW_BYTES = 16
 MAP_SCHEMA = "version int, virtual_slot int, shard int"
+# Names that documents to be kept with their shard may not use, as the result or a step to it does.
+TAKEN = ("size", "text_crc32", "law", "shard", "slot", "grown_shard", "virtual_slot", "map_version", "map_path", "number", "start")
 
 
 def with_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:

@@ -218,18 +218,21 @@ def train(documents: DataFrame, labels: DataFrame, model: np.ndarray, most_rows:
     return fit(table["toxic"].to_numpy() == 1, row, np.asarray(coded.indices), coded.dictionary.to_pylist())
 
 
-def score_toxicity(documents: DataFrame, weights: dict[str, float], model: np.ndarray) -> DataFrame:
-    """Add ``score``, from 0 to 1, higher if toxic.  A null or empty text gets the score of no words."""
+def score_toxicity(documents: DataFrame, weights: dict[str, float], model: np.ndarray, name: str = "score") -> DataFrame:
+    """Add the score as column ``name``, from 0 to 1, higher if toxic; a column of that name is replaced.
+
+    A null or empty text gets the score of no words.
+    """
     model = documents.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in documents.columns if c != "score"]
-    kind = documents.select(*others).schema.add("score", "double")
+    others = [c for c in documents.columns if c != name]
+    kind = documents.select(*others).schema.add(name, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model.value, {k: w for k, w in weights.items() if k})
         for batch in batches:
             sums = [weights[""] + sum(weights[f] for f in reader.features(t.as_py())) for t in batch.column("text")]
             scores = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
-            yield batch.append_column("score", pa.array(scores, pa.float64()))
+            yield batch.append_column(name, pa.array(scores, pa.float64()))
 
     return documents.select(*others).mapInArrow(score, kind)
 
@@ -239,10 +242,10 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
-def trained_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def trained_scores(documents: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
     """Score all documents with a model learned from those that are not held out."""
     model = character_model(documents)
-    return score_toxicity(documents, train(documents.where(~held_out()), labels, model), model)
+    return score_toxicity(documents, train(documents.where(~held_out()), labels, model), model, name)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
