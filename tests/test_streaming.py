@@ -120,3 +120,19 @@ def test_ledger_counts_actions_redelivered_to_a_later_run_once(spark):
     pmu.to_parquet(f"{whole}/pmu_history.parquet", index=False)
     actions.to_parquet(f"{whole}/action_msgs.parquet", index=False)
     assert_same_rows(found.toPandas(), grid_jobs.grid_operator_job(spark, whole).toPandas(), ["file_name", "position"])
+
+
+def test_ledger_waits_for_earlier_readings(spark):
+    """The second half of each recording comes before the first."""
+    from fleetgrid.plans import grid as grid_jobs
+    src, feed = data_dir("sf0.001"), tempfile.mkdtemp(prefix="fleetgrid-feed-")
+    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
+    late = pmu["position"] >= pmu.groupby("run_id")["position"].transform("max") / 2
+    for i, readings in enumerate((pmu[late], pmu[~late])):
+        readings.to_parquet(f"{feed}/pmu_history-{i}.parquet", index=False)
+        os.utime(f"{feed}/pmu_history-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    actions.to_parquet(f"{feed}/action_msgs.parquet", index=False)
+    for name in ("inertia_hours", "grid_runs"):
+        pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{feed}/{name}.parquet", index=False)
+    found = jobs.stream_grid_ledger(spark, feed, files_per_batch=1).toPandas()
+    assert_same_rows(found, grid_jobs.grid_operator_job(spark, src).toPandas(), ["file_name", "position"])
