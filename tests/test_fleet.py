@@ -27,6 +27,13 @@ def test_worked_case(spark):
     assert [(r["request_id"], r["is_stale"]) for r in rows] == [("r1", True)]
 
 
+def test_an_answer_addressed_to_another_battery_is_stale(spark):
+    reqs = spark.createDataFrame([("r1", "b1", 1, "CHARGE", _t(0), 1)], REQ)
+    resps = spark.createDataFrame([("r1", "b2", _t(1), "GRANTED", 1)], RESP)
+    rows = fleet.current_responses(resps, reqs)
+    assert [(r["battery_id"], r["is_stale"]) for r in rows.collect()] == [("b2", True)]
+
+
 def test_staleness_matches_loop(spark):
     rng = random.Random(21)
     reqs, resps = [], []
