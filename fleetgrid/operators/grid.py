@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,9 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # 10 s cadence) whatever the fleet size, so ordered windows over a run's ticks
 # stay small; the fleet-sized tables are reduced to ticks before any such window.
 
-READING_STRUCT = ("struct<location:string,frequency:double,voltage:double,current:double,"
-                  "consumption:double,production:double>")
-
 
 def scan_pmu(pmu: DataFrame) -> DataFrame:
     """Typed recorded readings: parsed reading time and a usable flag."""
@@ -46,49 +46,68 @@ def scan_pmu(pmu: DataFrame) -> DataFrame:
         (t.isNotNull() & F.col("frequency").isNotNull()).alias("usable"))
 
 
-def tick_batches(scanned: DataFrame) -> DataFrame:
-    """Group usable readings into ticks and number them per run in time order.
+def tick_times(scanned: DataFrame) -> DataFrame:
+    """Each run's ticks, numbered from 1 in time order: run_id, batch_id, tick_time.
 
-    Readings of a tick are sorted by location, then position.  The tick number
-    is the tick's rank in its run.
+    Only distinct instants are ordered, never the readings themselves.
     """
-    u = scanned.where("usable")
-    reading = F.struct("location", "position", "frequency", "voltage", "current", "consumption",
-                       "production", "file_name")
-    ticks = u.groupBy("run_id", F.col("reading_time").alias("tick_time")).agg(
+    times = scanned.where("usable").select("run_id", F.col("reading_time").alias("tick_time")).distinct()
+    number = F.row_number().over(Window.partitionBy("run_id").orderBy("tick_time"))
+    return times.select("run_id", number.cast("long").alias("batch_id"), "tick_time")
+
+
+def tick_readings(scanned: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One row per usable reading of the given ticks, with file_name and position."""
+    readings = scanned.where("usable").withColumnRenamed("reading_time", "tick_time")
+    return readings.join(ticks.select("run_id", "batch_id", "tick_time"), ["run_id", "tick_time"]).select(
+        "run_id", "batch_id", "tick_time", "file_name", "position", "location", "frequency")
+
+
+def tick_batches(scanned: DataFrame) -> DataFrame:
+    """Ticks with their readings as an array, sorted by location, then position."""
+    fields = ("location", "frequency", "voltage", "current", "consumption", "production")
+    reading = F.struct("location", "position", *fields[1:])
+    grouped = scanned.where("usable").groupBy("run_id", F.col("reading_time").alias("tick_time")).agg(
         F.array_sort(F.collect_list(reading)).alias("_r"))
-    numbered = ticks.withColumn("batch_id", F.row_number().over(
-        Window.partitionBy("run_id").orderBy("tick_time")))
-    return numbered.select(
-        "run_id", F.col("batch_id").cast("long").alias("batch_id"), "tick_time",
-        F.size("_r").cast("int").alias("n_readings"),
-        F.transform("_r", lambda r: F.struct(*[r[c].alias(c) for c in (
-            "location", "frequency", "voltage", "current", "consumption", "production")])).alias("readings"),
-        F.col("_r").alias("_raw"))
+    return tick_times(scanned).join(grouped, ["run_id", "tick_time"]).select(
+        "run_id", "batch_id", "tick_time", F.size("_r").cast("int").alias("n_readings"),
+        F.transform("_r", lambda r: F.struct(*[r[c].alias(c) for c in fields])).alias("readings"))
 
 
-def tick_readings(ticks: DataFrame) -> DataFrame:
-    """One row per reading of each tick, with file_name and position."""
-    return ticks.select("run_id", "batch_id", "tick_time", F.explode("_raw").alias("r")).select(
-        "run_id", "batch_id", "tick_time", F.col("r.file_name").alias("file_name"),
-        F.col("r.position").alias("position"), F.col("r.location").alias("location"),
-        F.col("r.frequency").alias("frequency"))
+def published_hour() -> Column:
+    """HourUTC as an instant, whatever the session's time zone; null if it does not parse."""
+    return F.try_to_timestamp(F.concat("HourUTC", F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
 
 
 def inertia_hours(inertia: DataFrame) -> DataFrame:
-    """Published hours with a DK2 value, HourUTC parsed as UTC; identical rows once."""
-    hour = F.try_to_timestamp(F.col("HourUTC"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    return (inertia.distinct().select(hour.alias("hour_utc"), F.col("InertiaDK2GWs").alias("dk2"))
+    """Published hours with a DK2 value; identical rows once."""
+    return (inertia.distinct().select(published_hour().alias("hour_utc"), F.col("InertiaDK2GWs").alias("dk2"))
             .where(F.col("hour_utc").isNotNull() & F.col("dk2").isNotNull()))
 
 
 def inertia_asof(ticks: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add hour_utc and inertia_gws: the DK2 value of the latest hour at or before the tick."""
-    j = asof_join(ticks, hours, by=[], left_time="tick_time", right_time="hour_utc",
-                  values={"hour_utc": F.col("hour_utc"), "dk2": F.col("dk2")}, right_order=["dk2"],
-                  bucket_seconds=7 * 24 * 3600, result="_h")
-    return j.withColumn("hour_utc", F.col("_h.hour_utc")).withColumn(
-        "inertia_gws", F.coalesce(F.col("_h.dk2"), F.lit(0.0))).drop("_h")
+    """Add hour_utc and inertia_gws: the DK2 value of the latest hour at or before the tick.
+
+    The series (8,760 rows a year) is filled forward once, so that every clock
+    hour up to the last published one has its values; ticks then join on their
+    clock hour.  Later ticks take the last value, earlier ones 0.
+    """
+    def clock_hour(micros: Column) -> Column:
+        return F.floor(micros / F.lit(3_600_000_000))
+
+    start, until = F.unix_micros("hour_utc"), F.unix_micros("_until")
+    filled = (hours.withColumn("_until", F.lead("hour_utc").over(Window.orderBy("hour_utc", "dk2")))
+              .where(F.col("_until") > F.col("hour_utc"))
+              .select(F.struct("hour_utc", "dk2").alias("_h"),
+                      F.explode(F.sequence(clock_hour(start), clock_hour(until - 1))).alias("_clock"))
+              .groupBy("_clock").agg(F.collect_list("_h").alias("_hours")))
+    last = hours.agg(F.max(F.struct("hour_utc", "dk2"))).scalar()
+    joined = ticks.withColumn("_clock", clock_hour(F.unix_micros("tick_time"))).join(filled, "_clock", "left")
+    begun = F.array_max(F.filter("_hours", lambda h: h["hour_utc"] <= F.col("tick_time")))
+    found = joined.withColumn("_last", last).withColumn(
+        "_h", F.when(F.col("tick_time") >= F.col("_last.hour_utc"), F.col("_last")).otherwise(begun))
+    return found.withColumns({"hour_utc": F.col("_h.hour_utc"), "inertia_gws": F.coalesce("_h.dk2", F.lit(0.0))}).drop(
+        "_clock", "_hours", "_last", "_h")
 
 
 def actions_by_tick(actions: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -154,53 +173,68 @@ def open_loop_energy(ticks: DataFrame) -> DataFrame:
 LEDGER_SCHEMA = ("run_id long, batch_id long, tick_time timestamp, file_name string, position long, "
                  "location string, frequency double, adjusted_hz double, energy_gws double, "
                  "crossed boolean, carried_packets long")
-
-
-def _fold_run(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Closed-loop ledger of one run over its ticks, in tick order.
-
-    Input rows are readings with their tick's net packets, inertia, packet
-    size, nominal and the carried state entering the run.  The fold keeps the
-    carried packet count k and the previous tick's adjusted values by location.
+LEDGER_COLUMNS = [c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")]
+
+
+class RunLedger:
+    """What one run carries from tick to tick: net packets, and the adjusted readings by location."""
+
+    def __init__(self, packets: int = 0, adjusted: dict[str, float] | None = None):
+        self.packets = packets
+        self.adjusted = adjusted or {}
+
+    def apply(self, locations: list[str], frequencies: list[float], net_packets: int, inertia_gws: float,
+              packet_gws: float, f0: float) -> tuple[list[float], float, bool]:
+        """Take in one tick; return its adjusted readings, its energy and whether nominal was crossed."""
+        if inertia_gws < 0:
+            raise ValueError(f"negative inertia: {inertia_gws} GW·s")
+        if inertia_gws > 0:
+            self.packets += int(net_packets)
+        energy = packet_gws * self.packets
+        shift = energy / (2 * math.pi * f0 * inertia_gws) if inertia_gws > 0 else 0.0
+        adjusted = [f - shift for f in frequencies]
+        before = [self.adjusted.get(place) for place in locations]
+        crossed = any(b is not None and (b > f0 >= a or b < f0 <= a) for b, a in zip(before, adjusted))
+        if crossed:
+            self.packets = 0
+        self.adjusted = dict(zip(locations, adjusted))
+        return adjusted, energy, crossed
+
+
+def _fold_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ledgers of the runs in a partition sorted by run, tick, location and position.
+
+    Between frames only the current run's ledger and its unfinished tick are
+    kept, so memory does not grow with the length of a run.
     """
-    pdf = pdf.sort_values(["batch_id", "location", "position"], kind="stable")
-    first = pdf.iloc[0]
-    p = float(first["packet_gws"])
-    f0 = float(first["f0"])
-    k = int(first["start_packets"]) if pd.notna(first["start_packets"]) else 0
-    prev_adj: dict[str, float] = dict(first["start_prev"]) if first["start_prev"] is not None else {}
-    out_adj, out_energy, out_crossed, out_carried = [], [], [], []
-    for _, tick in pdf.groupby("batch_id", sort=True):
-        h = float(tick["inertia_gws"].iloc[0])
-        n = int(tick["net_packets"].iloc[0])
-        if h < 0:
-            raise ValueError(f"negative inertia {h} GW·s in run {first['run_id']} at batch {tick['batch_id'].iloc[0]}")
-        e_packets = k + n if h > 0 else k
-        energy = p * e_packets
-        if h > 0:
-            adj = tick["frequency"].to_numpy() - energy / (2 * math.pi * f0 * h)
-        else:
-            adj = tick["frequency"].to_numpy().astype(float)
-        locs = tick["location"].tolist()
-        crossed = False
-        for loc, a in zip(locs, adj):
-            if loc in prev_adj:
-                b = prev_adj[loc]
-                if (b > f0 >= a) or (b < f0 <= a):
-                    crossed = True
-        k = 0 if crossed else e_packets
-        prev_adj = dict(zip(locs, adj))
-        m = len(tick)
-        out_adj.extend(adj.tolist())
-        out_energy.extend([energy] * m)
-        out_crossed.extend([crossed] * m)
-        out_carried.extend([k] * m)
-    res = pdf[["run_id", "batch_id", "tick_time", "file_name", "position", "location", "frequency"]].copy()
-    res["adjusted_hz"] = out_adj
-    res["energy_gws"] = out_energy
-    res["crossed"] = out_crossed
-    res["carried_packets"] = out_carried
-    return res
+    run, ledger = None, RunLedger()
+
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        nonlocal run, ledger
+        results = []
+        for (run_id, _), tick in groupby(rows.itertuples(index=False), key=attrgetter("run_id", "batch_id")):
+            tick = list(tick)
+            first = tick[0]
+            if run_id != run:
+                packets = 0 if pd.isna(first.start_packets) else int(first.start_packets)
+                run, ledger = run_id, RunLedger(packets, dict(first.start_prev or {}))
+            adjusted, energy, crossed = ledger.apply(
+                [r.location for r in tick], [r.frequency for r in tick], first.net_packets, first.inertia_gws,
+                first.packet_gws, first.f0)
+            results += [(a, energy, crossed, ledger.packets) for a in adjusted]
+        added = pd.DataFrame(results, columns=LEDGER_COLUMNS[-4:], index=rows.index)
+        return pd.concat([rows[LEDGER_COLUMNS[:-4]], added], axis=1)
+
+    unfinished = None
+    for frame in frames:
+        rows = frame if unfinished is None else pd.concat([unfinished, frame], ignore_index=True)
+        if len(rows):
+            last = (rows["run_id"] == rows["run_id"].iat[-1]) & (rows["batch_id"] == rows["batch_id"].iat[-1])
+            unfinished = rows[last]
+            if not last.all():
+                yield fold(rows[~last])
+    if unfinished is not None:
+        yield fold(unfinished)
 
 
 def grid_ledger(tick_rows: DataFrame, start_state: DataFrame | None = None) -> DataFrame:
@@ -211,22 +245,19 @@ def grid_ledger(tick_rows: DataFrame, start_state: DataFrame | None = None) -> D
     packet_gws and f0.  ``start_state`` (optional) continues an earlier batch:
     run_id, carried_packets and prev_adjusted (map location -> Hz).
 
-    Spark reduces the fleet to per-tick packet counts first, so each run's
-    fold sees a few readings per tick whatever the fleet size, and runs fold
-    in parallel.  Negative inertia fails the job with a clear error.
+    Each tick depends on the one before, so a run is folded in order; Spark
+    sorts its readings, spilling where needed, and the fold streams over them.
+    Runs fold in parallel.  Negative inertia fails the job with a clear error.
     """
-    rows = tick_rows.withColumn("_neg", F.when(
-        F.col("inertia_gws") < 0, F.raise_error(F.concat(
-            F.lit("negative inertia in run "), F.col("run_id").cast("string")))))
     if start_state is not None:
-        rows = rows.join(start_state.select("run_id", F.col("carried_packets").alias("start_packets"),
-                                            F.col("prev_adjusted").alias("start_prev")), "run_id", "left")
+        rows = tick_rows.join(start_state.select("run_id", F.col("carried_packets").alias("start_packets"),
+                                                 F.col("prev_adjusted").alias("start_prev")), "run_id", "left")
     else:
-        rows = rows.withColumn("start_packets", F.lit(None).cast("long")).withColumn(
-            "start_prev", F.lit(None).cast("map<string,double>"))
-    cols = ["run_id", "batch_id", "tick_time", "file_name", "position", "location", "frequency",
-            "net_packets", "inertia_gws", "packet_gws", "f0", "start_packets", "start_prev", "_neg"]
-    return rows.select(*cols).groupBy("run_id").applyInPandas(_fold_run, LEDGER_SCHEMA)
+        rows = tick_rows.withColumns({"start_packets": F.lit(None).cast("long"),
+                                      "start_prev": F.lit(None).cast("map<string,double>")})
+    return (rows.select(*LEDGER_COLUMNS[:-4], "net_packets", "inertia_gws", "packet_gws", "f0", "start_packets", "start_prev")
+            .repartition("run_id").sortWithinPartitions("run_id", "batch_id", "location", "position")
+            .mapInPandas(_fold_runs, LEDGER_SCHEMA))
 
 
 def ledger_state(ledger: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid.tick_batches(_scanned(spark, data_dir))
+    return grid.tick_times(_scanned(spark, data_dir))
 
 
 def pmu_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,13 @@ def location_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's readings cut into ticks of one instant, numbered in time order."""
-    return _ticks(spark, data_dir).drop("_raw")
+    return grid.tick_batches(_scanned(spark, data_dir))
 
 
 def inertia_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick with the DK2 inertia of the hour in force (0 before the first hour)."""
-    t = _ticks(spark, data_dir).select("run_id", "batch_id", "tick_time")
     hours = grid.inertia_hours(tables.read_inertia(spark, data_dir))
-    return grid.inertia_asof(t, hours).select("run_id", "batch_id", "tick_time", "hour_utc", "inertia_gws")
+    return grid.inertia_asof(_ticks(spark, data_dir), hours).select("run_id", "batch_id", "tick_time", "hour_utc", "inertia_gws")
 
 
 def _assigned(spark: SparkSession, data_dir: str, ticks: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def _f0(spark: SparkSession, data_dir: str) -> DataFrame:
 def nominal_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where a location's recorded frequency crosses or reaches nominal."""
     ticks = _ticks(spark, data_dir)
-    flagged = grid.nominal_crossings(grid.tick_readings(ticks), ticks, _f0(spark, data_dir))
+    flagged = grid.nominal_crossings(grid.tick_readings(_scanned(spark, data_dir), ticks), ticks, _f0(spark, data_dir))
     return flagged.select("run_id", "batch_id", "tick_time", "crossed")
 
 
@@ -83,7 +82,7 @@ def open_loop_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carried energy per tick with resets on recorded (not adjusted) crossings."""
     ticks = _ticks(spark, data_dir)
     net = _net(spark, data_dir, ticks)
-    flagged = grid.nominal_crossings(grid.tick_readings(ticks), net, _f0(spark, data_dir))
+    flagged = grid.nominal_crossings(grid.tick_readings(_scanned(spark, data_dir), ticks), net, _f0(spark, data_dir))
     out = grid.open_loop_energy(flagged)
     return out.select("run_id", "batch_id", "tick_time",
                       (F.col("net_packets") * F.col("packet_gws")).alias("net_gws"), "crossed", "energy_gws")
@@ -92,10 +91,10 @@ def open_loop_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of every tick with the tick's net packets, inertia, packet size and nominal."""
     ticks = _ticks(spark, data_dir)
-    net = _net(spark, data_dir, ticks).drop("readings", "_raw")
+    net = _net(spark, data_dir, ticks)
     hours = grid.inertia_hours(tables.read_inertia(spark, data_dir))
     with_h = grid.inertia_asof(net, hours)
-    readings = grid.tick_readings(ticks)
+    readings = grid.tick_readings(_scanned(spark, data_dir), ticks)
     tick_cols = with_h.select("run_id", "batch_id", "net_packets", "inertia_gws", "packet_gws", "f0")
     return readings.join(tick_cols, ["run_id", "batch_id"]).withColumn(
         "f0", F.coalesce("f0", F.lit(NOMINAL_HZ)))
@@ -143,7 +142,7 @@ def location_head(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFram
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_inertia(spark, data_dir)
-    return raw.withColumn("hour_utc", F.try_to_timestamp(F.col("HourUTC"), F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+    return raw.withColumn("hour_utc", grid.published_hour())
 
 
 def inertia_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,13 +255,13 @@ def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
             reach = gapless.groupBy("run_id").agg(F.max("reading_time").alias("reach"))
             ready_rows = gapless.join(reach, "run_id").where(
                 (F.col("reading_time") < F.col("reach")) & (F.col("reading_time") < b.watermarks["actions"])).drop("reach")
-        ticks = grid.tick_batches(ready_rows)
+        ticks = grid.tick_times(ready_rows)
         ticks = ticks.join(state.select("run_id", "last_batch"), "run_id", "left").withColumn(
             "batch_id", F.col("batch_id") + F.coalesce("last_batch", F.lit(0))).drop("last_batch")
         assigned = grid.actions_by_tick(acts.select("msg_seq", "run_id", "ts", "action_type"), ticks)
         net = grid.net_packets(assigned, ticks).join(gws, "run_id", "left")
-        with_h = grid.inertia_asof(net.drop("readings", "_raw"), hours)
-        rows = grid.tick_readings(ticks).join(
+        with_h = grid.inertia_asof(net, hours)
+        rows = grid.tick_readings(ready_rows, ticks).join(
             with_h.select("run_id", "batch_id", "net_packets", "inertia_gws", "packet_gws", "f0"),
             ["run_id", "batch_id"]).withColumn("f0", F.coalesce("f0", F.lit(NOMINAL_HZ)))
         led = b.keep(grid.grid_ledger(rows, state.select("run_id", "carried_packets", "prev_adjusted")))

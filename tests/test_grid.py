@@ -107,3 +107,35 @@ def test_crossings_and_open_loop_match_brute_force(spark):
             if crossed:
                 carried = 0.0
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(ol["energy_gws"], energies))
+
+
+def test_ledger_does_not_depend_on_how_rows_reach_the_fold(spark):
+    ticks = spark.range(400).select(
+        (F.col("id") % 2).alias("run_id"), (F.col("id") / 4).cast("long").alias("batch_id"),
+        F.timestamp_seconds(F.col("id")).alias("tick_time"), F.lit("f.json").alias("file_name"), F.col("id").alias("position"),
+        F.concat(F.lit("L"), (F.col("id") % 4).cast("string")).alias("location"),
+        (50 + F.sin("id") / 100).alias("frequency"), (F.col("id") / 4).cast("long").alias("net_packets"),
+        F.lit(5.0).alias("inertia_gws"), F.lit(0.0012).alias("packet_gws"), F.lit(50.0).alias("f0"))
+    whole = grid.grid_ledger(ticks).orderBy("position").collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "3")  # ticks then begin in one frame and end in another
+        assert grid.grid_ledger(ticks).orderBy("position").collect() == whole
+    finally:
+        spark.conf.set(setting, before)
+    assert len(whole) == 400 and any(r["crossed"] for r in whole)
+
+
+def test_inertia_in_force(spark):
+    hours = spark.createDataFrame(
+        [("2026-05-04T01:00:00", 4.0), ("2026-05-04T01:00:00", 4.0), ("2026-05-04T02:30:00", 5.0), ("2026-05-04T02:45:00", None),
+         ("2026-05-04T05:00:00", 0.0), ("soon", 9.0)], "HourUTC string, InertiaDK2GWs double")
+    expected = {"00:59:59": (None, 0.0), "01:00:00": ("01:00", 4.0), "02:29:59": ("01:00", 4.0), "02:30:00": ("02:30", 5.0),
+                "04:59:59": ("02:30", 5.0), "05:00:00": ("05:00", 0.0), "23:00:00": ("05:00", 0.0)}
+    ticks = spark.createDataFrame([(t,) for t in expected], "at string").withColumn(
+        "tick_time", F.to_timestamp(F.concat(F.lit("2026-05-04 "), "at")))
+    found = grid.inertia_asof(ticks, grid.inertia_hours(hours)).select("at", F.date_format("hour_utc", "HH:mm"), "inertia_gws")
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected
+    nothing = grid.inertia_asof(ticks, grid.inertia_hours(hours).limit(0))
+    assert [r["inertia_gws"] for r in nothing.collect()] == [0.0] * len(expected)
