@@ -55,6 +55,61 @@ def granted_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "id", "battery_id", "run_id", "action_type", "action_ts")
 
 
+def coordinator_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests sent, answered and still open at the end of each 5-second window per run, with latency.
+
+    Open are requests whose answer is still to come.  Their number is the sum
+    of all changes so far: one more when an answered request is sent, one less
+    when both it and its answer are there.
+    """
+    asked = common.requests(spark, data_dir).select("request_id", "run_id", "ts")
+    came = common.responses(spark, data_dir).select("request_id", F.col("ts").alias("answer_ts"))
+    pairs = asked.join(came, "request_id", "left").withColumn(
+        "ms", F.expr("(unix_micros(answer_ts) - unix_micros(ts)) div 1000"))
+    answered, none = F.col("answer_ts").isNotNull(), F.lit(None).cast("bigint")
+
+    def event(at: str | Column, sent: int, answer: int, change: Column | int, ms: Column) -> Column:
+        given = {"at": at, "sent": F.lit(sent), "answered": F.lit(answer), "change": change, "ms": ms}
+        return F.struct(*((F.col(v) if isinstance(v, str) else v).alias(k) for k, v in given.items()))
+
+    events = pairs.select("run_id", F.explode(F.array(
+        event("ts", 1, 0, answered.cast("int"), none), event("answer_ts", 0, 1, F.lit(0), F.col("ms")),
+        event(F.greatest("ts", "answer_ts"), 0, 0, -answered.cast("int"), none))).alias("e")).select("run_id", "e.*")
+    window = F.timestamp_micros((F.floor(F.unix_micros("at") / F.lit(5_000_000)) * 5_000_000).cast("bigint"))
+    counts = events.where("at is not null").groupBy("run_id", window.alias("window_start")).agg(
+        F.sum("sent").alias("sent"), F.sum("answered").alias("answered"), F.sum("change").alias("change"),
+        F.avg("ms").alias("mean_latency_ms"), F.max("ms").alias("max_latency_ms"))
+    so_far = Window.partitionBy("run_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.where("sent + answered > 0").select(
+        "run_id", "window_start", "sent", "answered", F.sum("change").over(so_far).alias("open"), "mean_latency_ms", "max_latency_ms")
+
+
+def fleet_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's load per run and minute in MW, and the most packets that run at one instant.
+
+    A packet runs for packet_time_s until it is reported.  Packets are cut at
+    full minutes, so each minute is counted on its own.
+    """
+    minute_us = 60_000_000
+    packets = common.actions(spark, data_dir).join(common.runs(spark, data_dir), "run_id").select(
+        "run_id", "action_type", (F.col("packet_power_w") / 1e6).alias("mw"), F.unix_micros("ts").alias("end"),
+        (F.unix_micros("ts") - F.round(F.col("packet_time_s") * 1_000_000).cast("bigint")).alias("start")).where("start < end")
+    in_minute = lambda c: F.floor(c / F.lit(minute_us))
+    cut = packets.withColumn("m", F.explode(F.sequence(in_minute(F.col("start")), in_minute(F.col("end") - 1)))).select(
+        "run_id", "m", "action_type", "mw", F.greatest("start", F.col("m") * minute_us).alias("start"),
+        F.least("end", (F.col("m") + 1) * minute_us).alias("end"))
+    edges = cut.select("run_id", "m", "action_type", (F.col("mw") * (F.col("end") - F.col("start")) / minute_us).alias("mw"), F.explode(
+        F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))
+    ).alias("e")).groupBy("run_id", "m", "action_type", "e.at").agg(
+        F.sum("e.n").alias("n"), F.sum(F.when(F.col("e.n") > 0, F.col("mw")).otherwise(0.0)).alias("mw"))
+    running = F.sum("n").over(Window.partitionBy("run_id", "m", "action_type").orderBy("at"))
+    of = lambda kind, column: F.when(F.col("action_type") == kind, F.col(column))
+    return edges.withColumn("running", running).groupBy("run_id", F.timestamp_micros(F.col("m") * minute_us).alias("minute")).agg(
+        *(F.coalesce(F.sum(of(k, "mw")), F.lit(0.0)).alias(f"{k.lower()}_mw") for k in ("CHARGE", "DISCHARGE")),
+        F.coalesce(F.max(of("CHARGE", "running")), F.lit(0)).alias("peak_charging"),
+        F.coalesce(F.max(of("DISCHARGE", "running")), F.lit(0)).alias("peak_discharging"))
+
+
 def packet_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid and battery energy of every reported action."""
     return fleet.packet_energy(common.actions(spark, data_dir), common.runs(spark, data_dir))
@@ -342,6 +397,23 @@ lat AS (
 
 REQUEST_LATENCY_SQL = LATENCY_ROWS_SQL + "\nSELECT * FROM lat"
 
+COORDINATOR_BACKLOG_SQL = _DECODED + """, a AS (
+  SELECT q.run_id, q.ts, s.ts AS answer_ts,
+         trunc((epoch_us(s.ts) - epoch_us(q.ts)) / 1000)::BIGINT AS ms
+  FROM requests q LEFT JOIN responses s USING (request_id)
+), w AS (
+  SELECT run_id, time_bucket(INTERVAL 5 SECOND, ts) AS window_start, 1 AS sent, 0 AS answered, NULL AS ms FROM a
+  UNION ALL SELECT run_id, time_bucket(INTERVAL 5 SECOND, answer_ts), 0, 1, ms FROM a WHERE answer_ts IS NOT NULL
+), g AS (
+  SELECT run_id, window_start, sum(sent)::BIGINT AS sent, sum(answered)::BIGINT AS answered, avg(ms) AS mean_latency_ms,
+         max(ms)::BIGINT AS max_latency_ms
+  FROM w GROUP BY ALL
+)
+SELECT run_id, window_start, sent, answered,
+       (SELECT count(*) FROM a WHERE a.run_id = g.run_id AND a.ts < g.window_start + INTERVAL 5 SECOND
+        AND a.answer_ts >= g.window_start + INTERVAL 5 SECOND)::BIGINT AS open, mean_latency_ms, max_latency_ms
+FROM g"""
+
 UNANSWERED_REQUESTS_SQL = _DECODED + """
 SELECT request_id, battery_id, run_id, ts, request_type FROM requests
 WHERE request_id NOT IN (SELECT request_id FROM responses)"""

@@ -107,6 +107,38 @@ def grid_operator_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       "adjusted_hz", "energy_gws", "crossed")
 
 
+def battery_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's recorded frequency against the one after its battery actions: did the fleet steady the grid?
+
+    Both are compared as means over a tick's readings.
+    """
+    runs = tables.read_runs(spark, data_dir).select("run_id", F.coalesce("nominal_hz", F.lit(NOMINAL_HZ)).alias("f0"))
+    ticks = grid_operator_job(spark, data_dir).groupBy("run_id", "tick_time").agg(
+        F.avg("frequency").alias("recorded"), F.avg("adjusted_hz").alias("adjusted"), F.bool_or("crossed").alias("crossed"))
+    per_run = ticks.join(runs, "run_id").groupBy("run_id").agg(
+        F.count("*").alias("ticks"), F.count_if("crossed").alias("resets"),
+        *(F.avg(F.abs(F.col(c) - F.col("f0"))).alias(f"{c}_dev_hz") for c in ("recorded", "adjusted")),
+        *(F.stddev_samp(c).alias(f"{c}_stddev_hz") for c in ("recorded", "adjusted")),
+        F.max(F.abs(F.col("adjusted") - F.col("recorded"))).alias("max_shift_hz"))
+    return runs.select("run_id").join(per_run, "run_id", "left").fillna(0, ["ticks", "resets"])
+
+
+def frequency_publication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted readings of each tick as the message that coordinators consume; ``sources.broker.publish`` sends them."""
+    place = ["file_name", "position"]
+    measured = tables.read_pmu_history(spark, data_dir).select(*place, "voltage", "current", "consumption", "production")
+    readings = grid_operator_job(spark, data_dir).join(measured, place)
+    stamp = F.date_format(F.to_utc_timestamp("tick_time", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    reading = F.struct("location", *place, stamp.alias("timestamp"), "voltage", "current", F.col("adjusted_hz").alias("frequency"),
+                       "consumption", "production")
+    fields = ("timestamp", "location", "voltage", "current", "frequency", "consumption", "production")
+    wire = F.transform(F.array_sort(F.collect_list(reading)), lambda r: F.struct(*(r[f].alias(f) for f in fields)))
+    return readings.groupBy("run_id", F.col("tick_time").alias("ts")).agg(
+        F.count("*").cast("int").alias("n_readings"), F.avg("adjusted_hz").alias("system_hz"),
+        F.to_json(wire).alias("value")).select("run_id", F.lit("frequency_measurements").alias("topic"), "ts", "n_readings",
+                                               "system_hz", "value")
+
+
 def grid_operator_outputs(spark: SparkSession, data_dir: str, out_dir: str,
                           start_state: DataFrame | None = None) -> dict[str, str]:
     """Write adjusted readings partitioned by run, and the carried state per run

@@ -110,6 +110,20 @@ def run_results_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_run_results(tables.read_lines(spark, data_dir, "run_exports"))
 
 
+def control_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the frequency statistics of each archived run differ from its file's control run without batteries.
+
+    The control is the file's first run of fleet size 0; without one, all differences are null.
+    """
+    stats = {f"{name}_change": f"{name}_frequency" for name in ("avg", "median", "stddev", "max", "min")}
+    rows = run_results_scan(spark, data_dir).withColumn("fleet_size", F.col("pods").cast("bigint") * F.col("batteries_per_pod"))
+    control = rows.where("fleet_size = 0").groupBy("file_name").agg(
+        F.min(F.struct("line_no", *stats.values())).alias("control"))
+    return rows.where("fleet_size > 0").join(control, "file_name", "left").select(
+        "file_name", "line_no", "fleet_size", F.col("control.line_no").alias("control_line_no"),
+        *((F.col(value) - F.col(f"control.{value}")).alias(name) for name, value in stats.items()))
+
+
 def frequency_trace_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported trace samples with experiment and fleet shape from the file name."""
     return _traces(spark, data_dir)
@@ -222,6 +236,15 @@ RUN_RESULTS_SCAN_SQL = ("WITH s AS (SELECT file_name, line_no, string_split(line
                         + ", ".join(n for n, _ in RESULT_COLUMNS) + " FROM t WHERE "
                         + " AND ".join(f"ok_{n}" for n, _ in RESULT_COLUMNS))
 
+CONTROL_RUN_COMPARISON_SQL = f"""WITH r AS ({RUN_RESULTS_SCAN_SQL}), f AS (
+  SELECT *, pods::BIGINT * batteries_per_pod AS fleet_size FROM r
+), c AS (SELECT * FROM f WHERE fleet_size = 0 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1)
+SELECT f.file_name, f.line_no, f.fleet_size, c.line_no AS control_line_no,
+       f.avg_frequency - c.avg_frequency AS avg_change, f.median_frequency - c.median_frequency AS median_change,
+       f.stddev_frequency - c.stddev_frequency AS stddev_change, f.max_frequency - c.max_frequency AS max_change,
+       f.min_frequency - c.min_frequency AS min_change
+FROM f LEFT JOIN c USING (file_name) WHERE f.fleet_size > 0"""
+
 TRACE_SAMPLES_SQL = r"""WITH tok AS (
   SELECT file_name, line_no, regexp_split_to_array(trim(line), '\s+') AS t,
          regexp_extract(file_name, '^simulations([0-9]+)_frequency_([0-9]+)_([0-9]+)\.csv$', ['e', 'p', 'b']) AS m

@@ -21,7 +21,6 @@ from fleetgrid.plans.state import REGISTER_SCHEMA, merge_register
 from fleetgrid.sources import tables
 from fleetgrid.streaming.runner import Batch, Runner
 
-ACTION_STATE = "msg_seq bigint, battery_id string, action_type string, run_id bigint, ts timestamp, value string"
 FREQ_STATE = "msg_seq bigint, run_id bigint, n_readings int, frequency double, sys_ts timestamp"
 
 DECISION_SCHEMA = ("request_id string, battery_id string, run_id bigint, ts timestamp, request_type string, "
@@ -194,101 +193,3 @@ def stream_processing_time_summary(spark: SparkSession, data_dir: str, out_dir:
     return updates.groupBy("window_start", "window_end").agg(
         *[F.max_by(c, F.col("total")).alias(c) for c in
           ("approved_charge", "denied_charge", "approved_discharge", "denied_discharge", "total")])
-
-
-# -- grid operator ------------------------------------------------------------
-
-PMU_SCHEMA = ("run_id bigint, file_name string, position bigint, timestamp string, location string, "
-              "voltage double, current double, frequency double, consumption double, production double")
-PMU_FIELDS = [c.split(" ")[0] for c in PMU_SCHEMA.split(", ")]
-LEDGER_OUT_SCHEMA = ("file_name string, position bigint, run_id bigint, tick_time timestamp, location string, "
-                     "frequency double, adjusted_hz double, energy_gws double, crossed boolean")
-# The previous adjusted readings travel in state as JSON text of a location -> Hz map.
-LEDGER_STATE = "run_id bigint, carried_packets bigint, prev_json string, last_batch bigint, next_position bigint"
-
-
-def pmu_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Recorded readings as a stream, in the five message columns: the reading
-    time is the event time and the reading itself travels as JSON."""
-    from fleetgrid.functions.wire import iso_instant
-    reader = spark.readStream.schema(PMU_SCHEMA).option("pathGlobFilter", "pmu_history*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    pmu = reader.parquet(folder)
-    return pmu.select(F.col("position").alias("msg_seq"), F.lit(0).alias("topic_partition"), "run_id",
-                      iso_instant(F.col("timestamp")).alias("ts"),
-                      F.to_json(F.struct(*PMU_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
-
-
-def grid_ledger_step(inertia: DataFrame, runs: DataFrame):
-    """Emit a tick once it is whole, none before it is missing and the actions' watermark passed its time.
-
-    Readings may come in any order: positions in the recording tell what is
-    missing, and later ticks wait for it.  Carried energy and the previous
-    adjusted readings per run continue in state.
-    """
-    from fleetgrid.operators import grid
-
-    hours = grid.inertia_hours(inertia)
-    gws = grid.packet_gws(runs)
-
-    def step(b: Batch) -> DataFrame:
-        r = b.runner
-        new_pmu = b.topic("readings").select(F.from_json("value", PMU_SCHEMA).alias("p")).select("p.*")
-        readings = r.read_state("readings", PMU_SCHEMA, b.batch_id).unionByName(new_pmu)
-        acols = [c.split(" ")[0] for c in ACTION_STATE.split(", ")]
-        new_act = messages.first_per_content(messages.valid(messages.classify_actions(b.topic("actions"))), [
-            "battery_id", "action_type"]).select(*acols, F.lit(False).alias("used"))
-        # Used actions stay until a redelivery would be late, so that it is known as one.
-        known = (r.read_state("actions", ACTION_STATE + ", used boolean", b.batch_id).unionByName(new_act)
-                 .groupBy(*(c for c in acols if c != "msg_seq"))
-                 .agg(F.min("msg_seq").alias("msg_seq"), F.max("used").alias("used")))
-        acts = known.where("not used").drop("used")
-        state = r.read_state("ledger", LEDGER_STATE, b.batch_id).withColumn(
-            "prev_adjusted", F.from_json("prev_json", "map<string,double>")).drop("prev_json")
-        ready_rows = grid.scan_pmu(readings)
-        if not b.closing:
-            order = F.row_number().over(Window.partitionBy("run_id", "file_name").orderBy("position")) - 1
-            gapless = (ready_rows.join(state.select("run_id", "next_position"), "run_id", "left")
-                       .withColumn("expected", F.coalesce("next_position", F.lit(0)) + order)
-                       .where("position = expected").drop("next_position", "expected"))
-            reach = gapless.groupBy("run_id").agg(F.max("reading_time").alias("reach"))
-            ready_rows = gapless.join(reach, "run_id").where(
-                (F.col("reading_time") < F.col("reach")) & (F.col("reading_time") < b.watermarks["actions"])).drop("reach")
-        ticks = grid.tick_times(ready_rows)
-        ticks = ticks.join(state.select("run_id", "last_batch"), "run_id", "left").withColumn(
-            "batch_id", F.col("batch_id") + F.coalesce("last_batch", F.lit(0))).drop("last_batch")
-        assigned = grid.actions_by_tick(acts.select("msg_seq", "run_id", "ts", "action_type"), ticks)
-        net = grid.net_packets(assigned, ticks).join(gws, "run_id", "left")
-        with_h = grid.inertia_asof(net, hours)
-        rows = grid.tick_readings(ready_rows, ticks).join(
-            with_h.select("run_id", "batch_id", "net_packets", "inertia_gws", "packet_gws", "f0"),
-            ["run_id", "batch_id"]).withColumn("f0", F.coalesce("f0", F.lit(NOMINAL_HZ)))
-        led = b.keep(grid.grid_ledger(rows, state.select("run_id", "carried_packets", "prev_adjusted")))
-        out = led.select("file_name", "position", "run_id", "tick_time", "location", "frequency",
-                         "adjusted_hz", "energy_gws", "crossed")
-        last = grid.ledger_state(led).join(led.groupBy("run_id").agg(
-            F.max("batch_id").alias("last_batch"), (F.max("position") + 1).alias("next_position")), "run_id")
-        new_state = state.join(last.select("run_id"), "run_id", "left_anti").unionByName(last).withColumn(
-            "prev_json", F.to_json("prev_adjusted")).drop("prev_adjusted")
-        now = assigned.where(F.col("batch_id").isNotNull()).select("msg_seq", F.lit(True).alias("now"))
-        kept = known.join(now, "msg_seq", "left").withColumn("used", F.col("used") | F.coalesce("now", F.lit(False)))
-        r.write_state("actions", kept.where(~F.col("used") | (F.col("ts") >= b.late_before["actions"])).drop("now"), b.batch_id)
-        done = new_state.select("run_id", "next_position")
-        r.write_state("readings", readings.join(done, "run_id", "left").where(
-            F.col("position") >= F.coalesce("next_position", F.lit(0))).drop("next_position"), b.batch_id)
-        r.write_state("ledger", new_state, b.batch_id)
-        return out
-    return step
-
-
-def stream_grid_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Continuous grid operator over streamed readings and actions."""
-    inertia = tables.read_inertia(spark, data_dir)
-    runs = tables.read_runs(spark, data_dir)
-    topics = {"readings": lambda folder, n: pmu_stream(spark, folder, n), "actions": "action_msgs"}
-    run = _runner(spark, "grid-ledger", topics, grid_ledger_step(inertia, runs), out_dir, "10 minutes",
-                  LEDGER_OUT_SCHEMA)
-    run.never_late = ("readings",)  # a recording of an earlier run may come at any time
-    return run.run(data_dir, files_per_batch).output()

@@ -7,6 +7,8 @@ from tests.conftest import assert_same_rows
 
 CASES = [
     ("request_latency", fleet.request_latency, fleet.REQUEST_LATENCY_SQL, ["request_id"]),
+    ("coordinator_backlog_job", fleet.coordinator_backlog_job, fleet.COORDINATOR_BACKLOG_SQL, ["run_id", "window_start"]),
+    ("control_run_comparison", runs.control_run_comparison, runs.CONTROL_RUN_COMPARISON_SQL, ["file_name", "line_no"]),
     ("unanswered_requests", fleet.unanswered_requests, fleet.UNANSWERED_REQUESTS_SQL, ["request_id"]),
     ("latency_stats", fleet.latency_stats, fleet.LATENCY_STATS_SQL, ["run_id"]),
     ("latency_histogram", fleet.latency_histogram, fleet.LATENCY_HISTOGRAM_SQL, ["run_id", "bucket"]),

@@ -60,79 +60,3 @@ def test_ingest_stream_counts_equal_batch(spark):
     actual = jobs.ingest_counts(runner.output()).toPandas()
     expected = ingest.topic_ingest_job(spark, src).toPandas()
     assert_same_rows(actual, expected, ["topic", "run_id"])
-
-
-def test_grid_ledger_stream_equals_batch(spark):
-    from fleetgrid.plans import grid as grid_jobs
-    from fleetgrid.sources import tables
-    src = data_dir("sf0.001")
-    step = jobs.grid_ledger_step(tables.read_inertia(spark, src), tables.read_runs(spark, src))
-    topics = {"readings": lambda folder, n: jobs.pmu_stream(spark, folder, n), "actions": "action_msgs"}
-    tables_used = ["pmu_history", "action_msgs"]
-    src, runner = _run_in_two_parts(spark, "grid-ledger", topics, step, tables_used, jobs.LEDGER_OUT_SCHEMA)
-    kept = tempfile.mkdtemp(prefix="fleetgrid-kept-")
-    _undropped(spark, src, kept, runner, ["action_msgs"])
-    dropped_pmu = runner.dropped().where(F.col("topic") == "readings")
-    pmu = spark.read.parquet(f"{src}/pmu_history.parquet")
-    pmu.join(dropped_pmu.select(F.col("msg_seq").alias("position"), "run_id"), ["run_id", "position"],
-             "left_anti").write.mode("overwrite").parquet(f"{kept}/pmu_history.parquet")
-    spark.read.parquet(f"{src}/inertia_hours.parquet").write.mode("overwrite").parquet(f"{kept}/inertia_hours.parquet")
-    expected = grid_jobs.grid_operator_job(spark, kept).toPandas()
-    assert_same_rows(runner.output().toPandas(), expected, ["file_name", "position"])
-
-
-def test_ledger_takes_old_recordings_and_counts_redelivered_actions_once(spark):
-    """Half of the runs' recordings arrive after the others have ended, and all actions a second time."""
-    from fleetgrid.plans import grid as grid_jobs
-    src, feed = data_dir("sf0.001"), tempfile.mkdtemp(prefix="fleetgrid-feed-")
-    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
-    first = pmu["run_id"] > pmu["run_id"].median()
-    again = actions.assign(msg_seq=actions["msg_seq"] + 10 ** 9)
-    for i, (readings, sent) in enumerate(((pmu[first], actions), (pmu[~first], again))):
-        for name, rows in (("pmu_history", readings), ("action_msgs", sent)):
-            rows.to_parquet(f"{feed}/{name}-{i}.parquet", index=False)
-            os.utime(f"{feed}/{name}-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    for name in ("inertia_hours", "grid_runs"):
-        pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{feed}/{name}.parquet", index=False)
-    found = jobs.stream_grid_ledger(spark, feed, files_per_batch=1).toPandas()
-    assert_same_rows(found, grid_jobs.grid_operator_job(spark, src).toPandas(), ["file_name", "position"])
-
-
-def test_ledger_counts_actions_redelivered_to_a_later_run_once(spark):
-    """The stream is closed halfway and run again on the same folder, with all earlier actions a second time."""
-    from fleetgrid.plans import grid as grid_jobs
-    src, feed, out, whole = data_dir("sf0.001"), *(tempfile.mkdtemp(prefix="fleetgrid-") for _ in range(3))
-    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
-    run = actions["run_id"].mode()[0]
-    pmu, actions = pmu[pmu["run_id"] == run], actions[actions["run_id"] == run]
-    half = sorted(pmu["timestamp"].unique())[pmu["timestamp"].nunique() // 2]
-    early = actions["ts"] <= pd.Timestamp(half)
-    again = actions[early].assign(msg_seq=actions["msg_seq"] + 10 ** 9)
-    for folder in (feed, whole):
-        for name in ("inertia_hours", "grid_runs"):
-            pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{folder}/{name}.parquet", index=False)
-    parts = [(pmu[pmu["timestamp"] <= half], actions[early]),
-             (pmu[pmu["timestamp"] > half], pd.concat([again, actions[~early]]))]
-    for i, (readings, sent) in enumerate(parts):
-        readings.to_parquet(f"{feed}/pmu_history-{i}.parquet", index=False)
-        sent.to_parquet(f"{feed}/action_msgs-{i}.parquet", index=False)
-        found = jobs.stream_grid_ledger(spark, feed, out)
-    pmu.to_parquet(f"{whole}/pmu_history.parquet", index=False)
-    actions.to_parquet(f"{whole}/action_msgs.parquet", index=False)
-    assert_same_rows(found.toPandas(), grid_jobs.grid_operator_job(spark, whole).toPandas(), ["file_name", "position"])
-
-
-def test_ledger_waits_for_earlier_readings(spark):
-    """The second half of each recording comes before the first."""
-    from fleetgrid.plans import grid as grid_jobs
-    src, feed = data_dir("sf0.001"), tempfile.mkdtemp(prefix="fleetgrid-feed-")
-    pmu, actions = (pd.read_parquet(f"{src}/{t}.parquet") for t in ("pmu_history", "action_msgs"))
-    late = pmu["position"] >= pmu.groupby("run_id")["position"].transform("max") / 2
-    for i, readings in enumerate((pmu[late], pmu[~late])):
-        readings.to_parquet(f"{feed}/pmu_history-{i}.parquet", index=False)
-        os.utime(f"{feed}/pmu_history-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    actions.to_parquet(f"{feed}/action_msgs.parquet", index=False)
-    for name in ("inertia_hours", "grid_runs"):
-        pd.read_parquet(f"{src}/{name}.parquet").to_parquet(f"{feed}/{name}.parquet", index=False)
-    found = jobs.stream_grid_ledger(spark, feed, files_per_batch=1).toPandas()
-    assert_same_rows(found, grid_jobs.grid_operator_job(spark, src).toPandas(), ["file_name", "position"])
