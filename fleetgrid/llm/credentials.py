@@ -22,6 +22,7 @@ KINDS = {
 }
 # Long mixed strings without a keyword: reported only where a single owner has them.
 OPAQUE = r"(?<![A-Za-z0-9+_=-])(?=[a-z0-9+_=-]*[A-Z])(?=[A-Z0-9+_=-]*[a-z])(?=[A-Za-z+_=-]*[0-9])[A-Za-z0-9+_=-]{24,}"
+BLOCK = 128         # matches whose spans are listed together
 EXAMPLE_OWNERS = 3  # a value that so many owners have is an example
 
 
@@ -37,13 +38,25 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
                          value.alias("value"))
     rank = [*KINDS, "opaque"].index(kind)
     none = F.array().cast("array<struct<start:int,rank:int,end:int,value_hash:bigint>>")
-    walked = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda s, m: F.struct(
-        (s["at"] + m["gap"] + F.coalesce(m["size"], F.lit(0))).alias("at"),
-        F.when(F.length(m["value"]) >= least, F.concat(s["spans"], F.array(F.struct(
-            (s["at"] + m["gap"]).alias("start"), F.lit(rank).alias("rank"),
-            (s["at"] + m["gap"] + m["size"]).alias("end"), F.xxhash64(m["value"]).alias("value_hash")))))
-        .otherwise(s["spans"]).alias("spans")))
-    return F.when(F.size(whole) > 0, walked["spans"]).otherwise(none)
+
+    def step(s: Column, m: Column) -> Column:
+        start = s["at"] + m["gap"]
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + m["size"]).alias("end"),
+                        F.xxhash64(m["value"]).alias("value_hash"))
+        return F.struct((start + F.coalesce(m["size"], F.lit(0))).alias("at"), F.when(
+            F.length(m["value"]) >= least, F.concat(s["spans"], F.array(span))).otherwise(s["spans"]).alias("spans"))
+
+    # Adding to a list copies it, so spans gather in short lists, which join at the end.
+    def walk(found: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")),
+            lambda s, first: F.aggregate(
+                F.slice(found, first, BLOCK), F.struct(s["at"].alias("at"), none.alias("spans")), step,
+                lambda b: F.struct(b["at"].alias("at"), F.concat(s["blocks"], F.array(b["spans"])).alias("blocks"))),
+            lambda s: F.flatten(s["blocks"]))
+
+    # As an element of an array, the matches are found once and not again for each list.
+    return F.when(F.size(whole) > 0, F.transform(F.array(found), walk)[0]).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
