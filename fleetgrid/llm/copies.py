@@ -38,7 +38,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             for c in ("lane", "digest", "n_bytes")], axis=0)
         first = np.flatnonzero(fresh)
         rows = np.add.reduceat(table["n_rows"].to_numpy(), first)
-        table = table.take(first).set_column(table.num_columns - 1, "n_rows", pa.array(rows))
+        # With the field as it came: batches join only if their schemas agree, nullability included.
+        table = table.take(first).set_column(table.num_columns - 1, table.schema.field("n_rows"), pa.array(rows))
         *ready, held = [table[:-1], table[-1:].combine_chunks().to_batches()[0]]
         for part in ready:
             yield from part.to_batches()

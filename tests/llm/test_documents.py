@@ -88,6 +88,13 @@ def test_of_equal_texts_one_row_stays(documents):
     assert sum(r.kept for r in found) == len(groups)
 
 
+def test_copies_are_found_in_partitions_of_several_batches(spark):
+    many = spark.range(0, 25_000, 1, 2).selectExpr("id doc_id", "concat('text ', id % 9000) text")
+    found = mark_copies(many).collect()
+    assert _sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (i, i % 9000, 3 if i % 9000 < 7000 else 2, i < 9000) for i in range(25_000)]
+
+
 @pytest.mark.parametrize("length, percent", [(4, 85), (5, 80), (2, 50)])
 def test_similar_documents_share_a_component(documents, length, percent):
     rows = [(doc, _split(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))) for doc, text, *_ in _rows()]
