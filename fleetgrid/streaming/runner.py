@@ -49,14 +49,15 @@ FAR_FUTURE = "9999-12-31 23:59:59"
 def topic_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Messages of one topic table as a stream of new Parquet files in ``folder``.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up.  A
-    Kafka topic can be read instead with ``spark.readStream.format("kafka")``
-    and the same five columns.
+    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up, and
+    the files inside folders of such names, as Spark writes them.  A Kafka
+    topic can be read instead with ``spark.readStream.format("kafka")`` and the
+    same five columns.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 @dataclass

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from fleetgrid.operators import messages
 from fleetgrid.plans import ingest
 from fleetgrid.streaming import jobs
 from fleetgrid.streaming.runner import Runner
@@ -60,3 +61,11 @@ def test_ingest_stream_counts_equal_batch(spark):
     actual = jobs.ingest_counts(runner.output()).toPandas()
     expected = ingest.topic_ingest_job(spark, src).toPandas()
     assert_same_rows(actual, expected, ["topic", "run_id"])
+
+
+def test_topics_stored_as_folders_of_files_are_read_whole(spark):
+    feed = tempfile.mkdtemp(prefix="fleetgrid-feed-")
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/response_msgs.parquet")
+    stored.repartition(3).write.parquet(f"{feed}/response_msgs.parquet")
+    counted = jobs.stream_processing_time_summary(spark, feed).agg(F.sum("total")).first()[0]
+    assert counted == messages.valid(messages.classify_responses(stored)).count() > 0
