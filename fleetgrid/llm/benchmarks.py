@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgrid.llm.common import read_documents, slices
+from fleetgrid.llm.common import HASHED_BYTES, read_documents, slices
 from fleetgrid.llm.words import hash_runs, hash_words
 from fleetgrid.sources.tables import table_path
 
@@ -123,7 +123,7 @@ def leaked_items(documents: DataFrame, items: DataFrame, coverage: float = 0.8,
         block = documents.sparkSession.sparkContext.broadcast(index_items(ids, texts, least))
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most_bytes=HASHED_BYTES):
                 rows = [{"doc_id": batch.column("doc_id")[i].as_py(), "item_id": item_id, "coverage": covered,
                          "longest": max(t[2] for t in tiles),
                          "tiles": [dict(zip(("doc_start", "item_start", "words"), t)) for t in tiles]}
@@ -143,7 +143,7 @@ def without_leaks(documents: DataFrame, items: DataFrame, coverage: float = 0.8,
         block = documents.sparkSession.sparkContext.broadcast(index_items(ids, texts, least))
 
         def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most_bytes=HASHED_BYTES):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[leak[0] for leak in batch_leaks(batch, block.value, coverage, least)]] = False
                 yield batch.filter(pa.array(keep))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgrid.session import checkpoint_dir
 from fleetgrid.sources.tables import table_path
 
+# Text whose words are hashed at once: that takes about ten times as much memory, in every Python worker.
+HASHED_BYTES = 2 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents")).select(*(columns or ("doc_id", "text")))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.llm.common import read_documents, saved, slices
+from fleetgrid.llm.common import HASHED_BYTES, read_documents, saved, slices
 from fleetgrid.llm.graphs import components
 from fleetgrid.llm.words import LOWER, hash_runs, hash_words, mix
 
@@ -63,7 +63,7 @@ def shingle_frequencies(documents: DataFrame, length: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCIES, np.uint32)
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=HASHED_BYTES):
             sets = list(_shingle_sets(batch.column("text"), length))
             cells = (np.concatenate(sets) & np.uint64(FREQUENCIES - 1)).astype(np.int64)
             total += np.bincount(cells, minlength=FREQUENCIES).astype(np.uint32)
@@ -94,7 +94,7 @@ def shingle_prefixes(documents: DataFrame, length: int, percent: int) -> DataFra
     table = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, length))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=HASHED_BYTES):
             size, node, classes, prefix = [], [], [], []
             for s in _shingle_sets(batch.column("text"), length):
                 size.append(len(s))
@@ -135,7 +135,7 @@ def verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, asked = set(), np.unpackbits(table.value)
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=HASHED_BYTES):
             rows = []
             for s in _shingle_sets(batch.column("text"), length):
                 if len(s) and asked[(node := _node(s)) & (CELLS - 1)] and node not in seen:

@@ -7,8 +7,10 @@ whose names clash with names that the jobs use inside.
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from fleetgrid.llm import mixing
@@ -19,7 +21,7 @@ from fleetgrid.llm.graphs import components
 from fleetgrid.llm.mixing import corpus_levels, mix_sources, split_budget
 from fleetgrid.llm.passages import drop_repeated_passages
 from fleetgrid.llm.shards import assign, level_shards, load_map, rebalance
-from fleetgrid.llm.similar import keep_one_of_each, similar_documents
+from fleetgrid.llm.similar import keep_one_of_each, shingle_frequencies, similar_documents
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew alder aspen beech box".split()
 SCHEMA = "doc_id long, text string, lang string, source string, node long, row long, size string, shard string"
@@ -113,6 +115,35 @@ def test_similar_documents_share_a_component(documents, length, percent):
     assert _sorted(similar_documents(documents, length, percent).collect()) == _sorted(expected)
 
 
+class _Batches:
+    """Stands in for a DataFrame and runs its functions in this process, where memory can be traced."""
+
+    def __init__(self, batches):
+        self.batches = batches
+
+    def select(self, *columns):
+        return self
+
+    repartition = select
+
+    def mapInArrow(self, function, kind):
+        return _Batches(list(function(iter(self.batches))))
+
+    def collect(self):
+        return [tuple(row.values()) for batch in self.batches for row in batch.to_pylist()]
+
+
+def test_words_of_large_batches_are_hashed_in_little_memory():
+    batch = pa.record_batch([pa.array([_story(5000, i) for i in range(400)])], ["text"])
+    assert batch.nbytes > 12 << 20
+    tracemalloc.start()
+    try:
+        assert shingle_frequencies(_Batches([batch]), 5).any()
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("most_nodes", [1, 8, 1 << 20])
 def test_components_are_whole_when_tasks_hold_few_nodes(spark, most_nodes):
     dice = random.Random(5)
